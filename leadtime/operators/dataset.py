@@ -2,16 +2,20 @@
 
 Plan shape of :func:`feature_table`:
 
-* cleaned lines and payments are hash partitioned by ``order_id`` when they
-  are de-duplicated, and cleaned purchases when repeats are dropped;
-* lines take their purchase day from purchases by a join on that same key,
-  so no exchange is added, then look up product category and seller place
-  (broadcast while those tables are small, else a skew-split shuffle join);
+* cleaned purchases, lines and payments are each hash partitioned by
+  ``order_id`` once, when their repeated rows are removed (purchases are
+  used twice, but both uses share that one exchange);
+* lines take the purchase day of their order by a left join on that key,
+  which adds no exchange, then look up product category and seller place
+  (broadcast while those tables are small, else a shuffle join whose hot
+  keys adaptive execution splits) and the holiday count tables;
 * one aggregate per order computes all item-grain inputs and the per-line
-  holiday matches together;
-* purchase-side columns (location, labels, customer impact) are narrow
-  projections plus broadcast lookups of the holiday count tables;
-* the three order-keyed parts are joined on ``order_id``.
+  holiday matches together, again without an exchange;
+* payment totals, line aggregates and purchase columns are joined on
+  ``order_id`` without an exchange, and the buyer lookup and customer
+  holiday counts come last.
+
+Each raw table is read and shuffled once.
 """
 
 from __future__ import annotations
@@ -22,7 +26,12 @@ from pyspark.sql import functions as F
 from leadtime.functions.columns import hours_between
 from leadtime.functions.joins import DEFAULT_BROADCAST_ROWS, lookup
 from leadtime.operators.holidays import WindowCounts
-from leadtime.operators.orders import enrich_lines, line_aggregates, order_payment_total, payment_value
+from leadtime.operators.orders import (
+    enrich_lines,
+    line_aggregates,
+    order_payment_total,
+    payment_value,
+)
 
 FEATURE_COLUMNS = [
     "order_id",
@@ -59,8 +68,9 @@ MODEL_INPUTS = [
 TARGET = "label_actual_delivery_duration"
 
 
-def _purchase_side(purchases: DataFrame, buyers: DataFrame, counts: WindowCounts) -> DataFrame:
-    base = purchases.select(
+def _purchase_side(purchases: DataFrame) -> DataFrame:
+    """Purchase day, timestamps and both labels per cleaned purchase."""
+    return purchases.select(
         "order_id",
         F.lit(True).alias("is_purchase"),
         "customer_id",
@@ -75,13 +85,6 @@ def _purchase_side(purchases: DataFrame, buyers: DataFrame, counts: WindowCounts
             "label_estimated_delivery_duration"
         ),
     )
-    located = lookup(
-        base, buyers.select("customer_id", "customer_city", "customer_state"), "customer_id"
-    )
-    with_impact = counts.place_hits(
-        located, "purchase_day", "customer_city", "customer_state", "feat_customer_holiday_impact"
-    )
-    return counts.national_hits(with_impact, "purchase_day", "national_windows")
 
 
 def _line_side(
@@ -91,6 +94,12 @@ def _line_side(
     merchants: DataFrame,
     counts: WindowCounts,
 ) -> DataFrame:
+    """Item-grain inputs and per-line seller holiday matches, per order.
+
+    Lines take the purchase day of their order through a left join on
+    ``order_id``; both sides are already partitioned by that key, and the
+    aggregate that follows uses the same partitioning.
+    """
     days = purchases.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_day"))
     dated = lines.join(days, "order_id", "left")
     enriched = enrich_lines(dated, products, merchants)
@@ -98,14 +107,39 @@ def _line_side(
     return line_aggregates(with_hits, F.sum("line_hits").alias("seller_line_hits"))
 
 
-def _order_columns(purchase_side: DataFrame, line_side: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Joins the parts onto ``keyed`` (order_id plus payment columns)."""
-    joined = keyed.join(line_side, "order_id", "left").join(purchase_side, "order_id", "left")
-    seller_impact = F.when(
-        F.col("is_purchase"), F.coalesce(F.col("seller_line_hits"), F.col("national_windows"))
-    ).cast("bigint")
-    return joined.select(
-        *[c for c in keyed.columns],
+def _with_order_columns(
+    keyed: DataFrame,
+    purchases: DataFrame,
+    lines: DataFrame,
+    buyers: DataFrame,
+    merchants: DataFrame,
+    products: DataFrame,
+    windows: DataFrame,
+    max_rows: int,
+) -> DataFrame:
+    """``keyed`` (``order_id`` plus payment columns) with every other input.
+
+    The buyer lookup comes last: when buyers are too many to broadcast, only
+    the finished feature rows are shuffled by ``customer_id``.
+    """
+    counts = WindowCounts.from_windows(windows, max_rows)
+    joined = keyed.join(
+        _line_side(purchases, lines, products, merchants, counts), "order_id", "left"
+    ).join(_purchase_side(purchases), "order_id", "left")
+    located = lookup(
+        joined,
+        buyers.select("customer_id", "customer_city", "customer_state"),
+        "customer_id",
+        max_rows=max_rows,
+    )
+    with_customer = counts.place_hits(
+        located, "purchase_day", "customer_city", "customer_state", "customer_hits"
+    )
+    with_national = counts.national_hits(with_customer, "purchase_day", "national_windows")
+    # An order without lines still matches national windows once.
+    seller_impact = F.coalesce(F.col("seller_line_hits"), F.col("national_windows"))
+    return with_national.select(
+        *keyed.columns,
         "feat_num_items_per_order",
         "feat_num_cat_per_order",
         "customer_id",
@@ -113,8 +147,10 @@ def _order_columns(purchase_side: DataFrame, line_side: DataFrame, keyed: DataFr
         F.col("customer_state").alias("feat_customer_state"),
         "feat_num_sellers_per_order",
         "feat_num_seller_cities_per_order",
-        F.col("feat_customer_holiday_impact").cast("bigint").alias("feat_customer_holiday_impact"),
-        seller_impact.alias("feat_seller_holiday_impact"),
+        F.when(F.col("is_purchase"), F.col("customer_hits"))
+        .cast("bigint")
+        .alias("feat_customer_holiday_impact"),
+        F.when(F.col("is_purchase"), seller_impact).cast("bigint").alias("feat_seller_holiday_impact"),
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
         "order_purchase_timestamp",
@@ -124,14 +160,6 @@ def _order_columns(purchase_side: DataFrame, line_side: DataFrame, keyed: DataFr
     )
 
 
-def _parts(purchases, lines, buyers, merchants, products, windows, max_rows):
-    counts = WindowCounts.from_windows(windows, max_rows)
-    return (
-        _purchase_side(purchases, buyers, counts),
-        _line_side(purchases, lines, products, merchants, counts),
-    )
-
-
 def feature_table(
     purchases: DataFrame,
     lines: DataFrame,
@@ -148,9 +176,10 @@ def feature_table(
     are kept with null purchase-side columns. Each order appears once (the
     item-grain fan-out of a naive join is not reproduced).
     """
-    purchase_side, line_side = _parts(purchases, lines, buyers, merchants, products, windows, max_rows)
     totals = order_payment_total(payments).select("order_id", "feat_total_payment_value")
-    return _order_columns(purchase_side, line_side, totals).select(*FEATURE_COLUMNS)
+    return _with_order_columns(
+        totals, purchases, lines, buyers, merchants, products, windows, max_rows
+    ).select(*FEATURE_COLUMNS)
 
 
 def feature_table_payment_grain(
@@ -170,9 +199,9 @@ def feature_table_payment_grain(
     payment appears once and ``row_weight = max(n, 1) ** 4`` carries that
     multiplicity, so weighted statistics match without repeating rows.
     """
-    purchase_side, line_side = _parts(purchases, lines, buyers, merchants, products, windows, max_rows)
-    per_payment = payment_value(payments)
-    cols = _order_columns(purchase_side, line_side, per_payment)
+    cols = _with_order_columns(
+        payment_value(payments), purchases, lines, buyers, merchants, products, windows, max_rows
+    )
     n = F.greatest(F.coalesce(F.col("line_count"), F.lit(0)), F.lit(1)).cast("bigint")
     return cols.select(
         "order_id",

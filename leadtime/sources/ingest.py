@@ -53,13 +53,12 @@ def clean_purchases(raw: DataFrame) -> DataFrame:
     The order status is trimmed and lower-cased (``DELIVERED `` becomes
     ``delivered``); ids are kept exactly. The other timestamps become null
     where they do not parse. Rows sharing an ``order_id`` are whole-row
-    copies, so keeping one per id removes the repeats; the result is hash
-    partitioned by ``order_id``.
+    copies, so removing repeated rows leaves one per id. Repeats are removed
+    after hashing rows to partitions by ``order_id``: the result keeps that
+    partitioning, and the key-only aggregate needs no sort.
     """
-    parsed = _parsed_purchases(raw)
-    return parsed.filter(F.col("order_purchase_timestamp").isNotNull()).dropDuplicates(
-        ["order_id"]
-    )
+    parsed = _parsed_purchases(raw).filter(F.col("order_purchase_timestamp").isNotNull())
+    return parsed.repartition("order_id").distinct()
 
 
 def quarantine_purchases(raw: DataFrame) -> DataFrame:
@@ -89,10 +88,10 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
 def clean_payments(raw: DataFrame) -> DataFrame:
     """One payment per (order_id, payment_sequential), partitioned by order.
 
-    Rows sharing that pair are whole-row copies. Payments of unknown orders
-    are kept.
+    Rows sharing that pair are whole-row copies, so removing repeated rows
+    leaves one per pair. Payments of unknown orders are kept.
     """
-    return raw.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"])
+    return raw.repartition("order_id").distinct()
 
 
 def clean_buyers(raw: DataFrame) -> DataFrame:
