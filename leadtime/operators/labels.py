@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from leadtime.functions.columns import hours_between
 
 
-def delivery_labels(purchases: DataFrame) -> DataFrame:
+def delivery_labels(purchases: DataFrame, *keep: str) -> DataFrame:
     """Hours from purchase to actual and to estimated delivery, per order.
 
     Durations are signed: a delivery stamped before its purchase (a clock
     error in the source) gives a negative value and is kept. An undelivered
     order has a null actual duration. No order is filtered by status.
+    Columns named in ``keep`` are carried along after the labels.
     """
     return purchases.select(
         "order_id",
@@ -26,6 +27,7 @@ def delivery_labels(purchases: DataFrame) -> DataFrame:
         hours_between("order_estimated_delivery_date", "order_purchase_timestamp").alias(
             "label_estimated_delivery_duration"
         ),
+        *keep,
     )
 
 
