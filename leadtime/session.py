@@ -1,13 +1,15 @@
 """Spark session settings and the shared work area used by the jobs.
 
-Jobs never pick a machine-local folder on their own: intermediate tables,
-saved models and streaming checkpoints live under the folder the cluster
-names in ``spark.checkpoint.dir``. Only when that setting is empty (a local
-run or a test) does :func:`ensure_work_area` fill it in from the caller.
+Intermediate tables, saved models and streaming checkpoints live under the
+folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode
+session without that setting (a developer's machine, a test) gets a folder
+of its own; on a cluster a missing setting is an error, never a silent
+machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,7 @@ def build_session(
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -48,15 +51,21 @@ def build_session(
 
 
 def work_area(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, models and checkpoints."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared folder for intermediate tables, models and checkpoints.
+
+    On a cluster this is the folder named by ``spark.checkpoint.dir``. A
+    local-mode session without that setting (a developer's machine, a test)
+    gets a fresh temporary folder, since there every task shares one disk.
+    """
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared work folder: set spark.checkpoint.dir to a folder every "
+                "executor can reach."
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadtime-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
