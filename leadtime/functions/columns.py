@@ -19,9 +19,8 @@ def distinct_count(c: Column | str, count_nulls: bool = True) -> Column:
     bounded by the rows of one group (the lines of one order).
     """
     c = _col(c)
-    if count_nulls:
-        return F.size(F.collect_set(F.struct(c.alias("v"))))
-    return F.size(F.collect_set(c))
+    values = F.collect_set(F.struct(c.alias("v"))) if count_nulls else F.collect_set(c)
+    return F.size(values).cast("bigint")
 
 
 def hours_between(end: Column | str, start: Column | str) -> Column:

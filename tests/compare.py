@@ -58,11 +58,34 @@ def sql_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> Count
     return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(sql).fetchall())
 
 
+# DuckDB type names of the Spark types the queries return.
+DUCK_TYPES = {
+    "string": "VARCHAR",
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "array<double>": "DOUBLE[]",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def spark_as_duck(simple: str) -> str:
+    if simple.startswith("decimal"):
+        return simple.upper().replace(" ", "")
+    return DUCK_TYPES.get(simple, simple)
+
+
 def assert_same_rows(df: DataFrame, con, sql: str, digits: int = 6) -> None:
-    """The Spark rows equal the SQL rows as multisets, columns in order."""
+    """Spark rows equal the SQL rows as multisets, with the same columns and types."""
     got, want = rows_of(df, digits), sql_rows(con, sql, digits)
-    cols = con.execute(sql).description
-    assert [c[0] for c in cols] == df.columns, (df.columns, [c[0] for c in cols])
+    rel = con.sql(sql)
+    assert rel.columns == df.columns, (df.columns, rel.columns)
+    spark_types = [spark_as_duck(f.dataType.simpleString()) for f in df.schema.fields]
+    duck_types = [str(t).replace(" ", "") for t in rel.types]
+    assert spark_types == duck_types, list(zip(df.columns, spark_types, duck_types))
     missing, extra = want - got, got - want
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
