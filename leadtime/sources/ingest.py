@@ -38,7 +38,8 @@ def _trimmed_lower(c: str):
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
-def _parsed_purchases(raw: DataFrame) -> DataFrame:
+def parse_purchases(raw: DataFrame) -> DataFrame:
+    """Purchases with status trimmed and lower-cased and timestamps parsed."""
     return raw.select(
         "order_id",
         "customer_id",
@@ -57,7 +58,7 @@ def clean_purchases(raw: DataFrame) -> DataFrame:
     after hashing rows to partitions by ``order_id``: the result keeps that
     partitioning, and the key-only aggregate needs no sort.
     """
-    parsed = _parsed_purchases(raw).filter(F.col("order_purchase_timestamp").isNotNull())
+    parsed = parse_purchases(raw).filter(F.col("order_purchase_timestamp").isNotNull())
     return parsed.repartition("order_id").distinct()
 
 
