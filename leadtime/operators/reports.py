@@ -247,3 +247,27 @@ def state_holiday_delivery(
         F.count("label_actual_delivery_duration").alias("delivered_count"),
         F.avg("label_actual_delivery_duration").alias("mean_actual_hours"),
     )
+
+
+def monthly_delivery_comparison(predictions: DataFrame, training: DataFrame) -> DataFrame:
+    """Monthly means of predicted, actual and estimated hours by purchase month.
+
+    ``predictions`` (one row per scored order) takes the purchase time and the
+    estimated duration from ``training`` by ``order_id``; each order weighs
+    once.
+    """
+    scored = predictions.select("order_id", "predictions", "label_actual_delivery_duration").join(
+        training.select(
+            "order_id", "order_purchase_timestamp", "label_estimated_delivery_duration"
+        ),
+        "order_id",
+    )
+    return on_month_spine(
+        scored,
+        "order_purchase_timestamp",
+        F.count(F.lit(1)).alias("order_count"),
+        F.avg("predictions").alias("mean_predicted_hours"),
+        F.avg("label_actual_delivery_duration").alias("mean_actual_hours"),
+        F.avg("label_estimated_delivery_duration").alias("mean_estimated_hours"),
+        fill_zero=("order_count",),
+    )

@@ -14,11 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadtime.operators import dataset, model
+from leadtime.operators import dataset, model, reports
 from leadtime.operators.model import ForestSettings
-from leadtime.operators.reports import on_month_spine
 from leadtime.plans.features import (
     FEATURE_TABLE_CTES,
     SPLIT_CTE,
@@ -132,15 +130,8 @@ def score_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_delivery_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mean predicted, actual and estimated hours of the scored orders."""
     run = _trained(spark, source_dir)
-    scored = model.score(PipelineModel.load(run.model), load_training(spark, run))
-    return on_month_spine(
-        scored,
-        "order_purchase_timestamp",
-        F.count(F.lit(1)).alias("order_count"),
-        F.avg("predictions").alias("mean_predicted_hours"),
-        F.avg("label_actual_delivery_duration").alias("mean_actual_hours"),
-        F.avg("label_estimated_delivery_duration").alias("mean_estimated_hours"),
-        fill_zero=("order_count",),
+    return reports.monthly_delivery_comparison(
+        spark.read.parquet(run.predictions), load_training(spark, run)
     )
 
 
