@@ -173,7 +173,7 @@ _FAILED_SQL = (
     + ", ".join(
         f"CASE WHEN {c} BETWEEN {lo} AND {hi} THEN NULL ELSE '{c}' END" for c, lo, hi in _BOUNDS_SQL
     )
-    + "], x -> x IS NOT NULL)"
+    + "], lambda x: x IS NOT NULL)"
 )
 
 VALIDATE_SCENARIOS_SQL = with_ctes(*FEATURE_TABLE_CTES, TRAINING_CTE) + f"""

@@ -2,8 +2,9 @@
 
 Spark's CSV reader cannot decode zip archives, so archives are loaded with
 the ``binaryFile`` source (one row per archive) and opened inside
-``mapInPandas``: each task extracts the members of its archives and parses
-them in chunks of rows, yielding Arrow batches of text columns. Columns are
+``mapInPandas``: each task streams the members of its archives through
+Python's CSV reader in chunks of rows, yielding Arrow batches of text
+columns. Columns are
 matched by header name and cast to the declared schema afterwards, with
 Spark's own casts. Archives are spread over tasks, so many archives ingest
 in parallel; one archive is read by one task (up to about 2 GB), so large
@@ -12,6 +13,7 @@ exports should be split into several archives.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterator
@@ -34,26 +36,41 @@ def _member_rows(columns: list[str], member_glob: str, chunk_rows: int):
                     for member in archive.namelist():
                         if member.endswith("/") or not _matches(member, member_glob):
                             continue
-                        with archive.open(member) as fh:
-                            reader = pd.read_csv(
-                                fh,
-                                dtype=str,
-                                keep_default_na=False,
-                                na_values=[""],
-                                chunksize=chunk_rows,
-                            )
-                            for chunk in reader:
-                                out = pd.DataFrame(
-                                    {c: chunk[c] if c in chunk else None for c in columns}
-                                )
-                                out = out.astype(object).where(out.notna(), None)
-                                out["archive"] = path
-                                out["member"] = member
-                                yield out
+                        with archive.open(member) as raw:
+                            text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+                            for chunk in _chunks(text, columns, chunk_rows):
+                                chunk["archive"] = path
+                                chunk["member"] = member
+                                yield chunk
 
     return extract
 
 
+def _chunks(text, columns: list[str], chunk_rows: int) -> Iterator[pd.DataFrame]:
+    """Rows of one CSV member in frames of ``chunk_rows``, columns picked by header.
+
+    An unquoted empty field is a null and a quoted one (``""``) an empty
+    string, so nulls and empty strings written by Spark's CSV writer both
+    survive; surrounding spaces are kept as written.
+    """
+    reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
+    header = next(reader, None)
+    if header is None:
+        return
+    position = {name: i for i, name in enumerate(header)}
+    picks = [position.get(c) for c in columns]
+    rows: list[list[str | None]] = []
+    for record in reader:
+        if not record:
+            continue
+        rows.append([record[i] if i is not None and i < len(record) else None for i in picks])
+        if len(rows) >= chunk_rows:
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
+            rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+
 def _matches(member: str, pattern: str) -> bool:
     import fnmatch
 
