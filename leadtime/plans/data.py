@@ -70,3 +70,34 @@ class DeliveryData:
     @cached_property
     def windows(self) -> DataFrame:
         return holiday_windows(self.holidays)
+
+    def register_views(self) -> list[str]:
+        """Name the cleaned tables and holiday windows as session views.
+
+        After this call, ``spark.sql`` can query ``purchases``, ``order_lines``,
+        ``payments``, ``buyers``, ``merchants``, ``products``, ``geolocation``,
+        ``holidays``, ``states``, ``city_population`` and ``holiday_windows``
+        by name. The views are lazy plans over the exports, so SQL written
+        against them gets the same pruning and pushdown as the DataFrame
+        jobs. Returns the view names.
+        """
+        names = [*VIEW_TABLES, "holiday_windows"]
+        for name in VIEW_TABLES:
+            getattr(self, name).createOrReplaceTempView(name)
+        self.windows.createOrReplaceTempView("holiday_windows")
+        return names
+
+
+# Cleaned tables published as views by DeliveryData.register_views.
+VIEW_TABLES = (
+    "purchases",
+    "order_lines",
+    "payments",
+    "buyers",
+    "merchants",
+    "products",
+    "geolocation",
+    "holidays",
+    "states",
+    "city_population",
+)
