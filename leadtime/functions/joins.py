@@ -22,15 +22,28 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check is cheap even when the
-    table is large.
+    Reads at most ``max_rows + 1`` rows, so the check is cheap when ``df`` is
+    a scan with row-wise steps (select, filter, explode): the scan stops
+    early. For an aggregated or de-duplicated table the whole aggregate would
+    run; check its input instead (see ``bound`` of :func:`broadcast_if_small`).
     """
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it passes :func:`fits_broadcast`."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: DataFrame | None = None,
+) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    ``bound`` is a table with at least as many rows as ``df``, typically the
+    input that ``df`` de-duplicates or aggregates. Checking it keeps the
+    check a cheap early-stopping scan instead of running the aggregate once
+    for the check and again for the join.
+    """
+    checked = df if bound is None else bound
+    return F.broadcast(df) if fits_broadcast(checked, max_rows) else df
 
 
 def lookup(

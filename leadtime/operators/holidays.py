@@ -25,7 +25,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup
+from leadtime.functions.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    broadcast_if_small,
+    fits_broadcast,
+    lookup,
+)
 
 # Half-width of a holiday window in days: the window covers the holiday and
 # the three days either side.
@@ -64,7 +69,7 @@ def applies_to_place(city: Column, state: Column) -> Column:
 
 def _calendar_side(windows: DataFrame, max_rows: int) -> DataFrame:
     days = window_days(windows)
-    return F.broadcast(days) if fits_broadcast(windows, max_rows) else days
+    return F.broadcast(days) if fits_broadcast(days, max_rows) else days
 
 
 def customer_regions(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -165,8 +170,8 @@ class WindowCounts:
             .groupBy("day", "holiday_city_lower")
             .agg(F.count(F.lit(1)).alias("n_city"))
         )
-        if fits_broadcast(windows, max_rows):
-            # Each table has at most 2 * half_width + 1 rows per calendar row.
+        if fits_broadcast(days, max_rows):
+            # Each count table has at most one row per expanded calendar day.
             national, by_state, by_city = (F.broadcast(t) for t in (national, by_state, by_city))
         return cls(national, by_state, by_city)
 
@@ -248,13 +253,17 @@ def all_holiday_hits(customer_hits: DataFrame, seller_hits: DataFrame) -> DataFr
 
 
 def unmatched_holiday_places(
-    calendar: DataFrame, buyers: DataFrame, merchants: DataFrame
+    calendar: DataFrame,
+    buyers: DataFrame,
+    merchants: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """State and city holidays whose place occurs among no customer or seller.
 
-    The buyer and merchant tables are scanned once each with a broadcast
-    semi join against the calendar's few places, so only the places that do
-    occur reach the (tiny) distinct step.
+    The buyer and merchant tables are scanned once each with a semi join
+    against the calendar's places (broadcast while the calendar has at most
+    ``max_rows`` rows), so only the places that do occur reach the distinct
+    step.
     """
     scoped = calendar.filter(F.col("holiday_type").isin(STATE, CITY)).select(
         "holiday_type",
@@ -266,7 +275,11 @@ def unmatched_holiday_places(
     )
 
     def seen(kind: str, buyer_col: str, seller_col: str) -> DataFrame:
-        wanted = F.broadcast(scoped.filter(F.col("holiday_type") == kind).select("place").distinct())
+        wanted = broadcast_if_small(
+            scoped.filter(F.col("holiday_type") == kind).select("place").distinct(),
+            max_rows,
+            bound=calendar,
+        )
         observed = buyers.select(F.col(buyer_col).alias("place")).unionByName(
             merchants.select(F.col(seller_col).alias("place"))
         )

@@ -38,7 +38,7 @@ def reference_check(
     """
     per_value = referring.groupBy(F.col(ref).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
     known = keys.select(F.col(key).alias("ref")).distinct().withColumn("known", F.lit(True))
-    matched = per_value.join(broadcast_if_small(known, max_rows), "ref", "left")
+    matched = per_value.join(broadcast_if_small(known, max_rows, bound=keys), "ref", "left")
     return matched.agg(
         F.lit(name).alias("reference"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked_rows"),

@@ -108,14 +108,23 @@ def orders_by_state_enriched(by_state: DataFrame, states: DataFrame) -> DataFram
 def orders_with_state_count(
     purchases: DataFrame, buyers: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """Each order with the number of orders from its customer's state."""
+    """Each order with the number of orders from its customer's state.
+
+    The per-state counts are one small aggregate (partial counts per task,
+    then one row per state); it is persisted so that its size check and the
+    join share one computation. Broadcasting it keeps a state that holds a
+    large share of all orders from landing in a single join task.
+    """
     located = _with_buyer(purchases.select("order_id", "customer_id"), buyers, "inner").select(
         "order_id", "customer_state"
     )
-    per_state = located.groupBy("customer_state").agg(F.count(F.lit(1)).alias("state_order_count"))
-    counts = broadcast_if_small(
-        per_state.withColumnRenamed("customer_state", "count_state"), max_rows
+    per_state = (
+        located.groupBy("customer_state")
+        .agg(F.count(F.lit(1)).alias("state_order_count"))
+        .withColumnRenamed("customer_state", "count_state")
+        .persist()
     )
+    counts = broadcast_if_small(per_state, max_rows)
     joined = located.join(counts, located["customer_state"].eqNullSafe(counts["count_state"]))
     return joined.select("order_id", "customer_state", "state_order_count")
 
