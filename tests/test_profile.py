@@ -130,3 +130,28 @@ def test_alerts_follow_their_definitions(spark, sf_dir):
         expected.add((r.column_b, "high_correlation"))
     assert set(alerts) == expected
     assert ("order_id", "unique") in alerts
+
+
+@pytest.mark.parametrize("source", ["sf_dir", "odd_dir"])
+def test_numeric_approx_within_rank_error(spark, request, source):
+    features = pr.features_for_profile(spark, request.getfixturevalue(source))
+    got = {r.column_name: r for r in profiling.profile_numeric_approx(features).collect()}
+    numeric = profiling.numeric_columns(features)
+    assert set(got) == set(numeric)
+    table = features.select(*numeric).toPandas()
+    for name in numeric:
+        values = sorted(float(v) for v in table[name].dropna())
+        n = len(values)
+        row = got[name]
+        assert row.n == n
+        if n == 0:
+            assert row.q50 is None and row.approx_distinct in (None, 0)
+            continue
+        for p, q in ((0.05, row.q05), (0.25, row.q25), (0.5, row.q50), (0.75, row.q75), (0.95, row.q95)):
+            target = math.ceil(p * n)
+            # Ranks (1-based) held by the returned value; ties give a range.
+            first = next(i for i, v in enumerate(values) if v == q) + 1
+            last = n - next(i for i, v in enumerate(reversed(values)) if v == q)
+            assert first - 0.01 * n <= target <= last + 0.01 * n, (name, p, q)
+        exact = len(set(values))
+        assert abs(row.approx_distinct - exact) <= max(1, 0.05 * exact), (name, exact)
