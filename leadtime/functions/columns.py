@@ -23,14 +23,29 @@ def distinct_count(c: Column | str, count_nulls: bool = True) -> Column:
     return F.size(values).cast("bigint")
 
 
-def hours_between(end: Column | str, start: Column | str) -> Column:
-    """Signed fractional hours from ``start`` to ``end``; null if either is null.
+def seconds_between(end: Column | str, start: Column | str) -> Column:
+    """Signed whole seconds from ``start`` to ``end``; null if either is null.
 
-    Both are zone-less timestamps, so the difference in whole seconds is exact
-    and no daylight-saving shift can occur.
+    Both are zone-less timestamps, so the difference is exact and no
+    daylight-saving shift can occur.
     """
     diff = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
-    return diff.cast("interval second").cast("bigint") / F.lit(3600.0)
+    return diff.cast("interval second").cast("bigint")
+
+
+def hours_between(end: Column | str, start: Column | str) -> Column:
+    """Signed fractional hours from ``start`` to ``end``; null if either is null."""
+    return seconds_between(end, start) / F.lit(3600.0)
+
+
+def mean_hours(seconds: Column | str) -> Column:
+    """Mean of whole-second durations in hours, null when there are none.
+
+    The seconds are summed as integers and divided once, so the mean is the
+    same double whatever the order in which tasks add up their rows.
+    """
+    n = F.count(_col(seconds))
+    return F.when(n > 0, F.sum(_col(seconds)) / (F.lit(3600.0) * n))
 
 
 def month_end(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.functions.columns import month_end
+from leadtime.functions.columns import mean_hours, month_end, seconds_between
 from leadtime.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, lookup
 from leadtime.operators.holidays import WindowCounts
 from leadtime.operators.labels import delivery_labels
@@ -280,3 +280,57 @@ def monthly_delivery_comparison(predictions: DataFrame, training: DataFrame) ->
         F.avg("label_estimated_delivery_duration").alias("mean_estimated_hours"),
         fill_zero=("order_count",),
     )
+
+
+def seller_delivery_performance(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per seller: lines, orders, delivered orders, mean hours and late share.
+
+    An order weighs once per seller, however many of its lines that seller
+    shipped; lines of orders missing from ``purchases`` are left out. Lines
+    collapse to (seller, order) pairs inside their ``order_id`` partitioning,
+    join the purchase labels on the same partitioning, and the per-seller
+    totals are combined map-side first, so a seller holding a large share of
+    all lines reaches the final aggregate as one partial row per task.
+    ``late_share`` is the share of orders with both durations whose actual
+    hours exceed the estimated hours. Means are taken over whole seconds, so
+    they do not depend on how rows are spread over tasks.
+    """
+    pairs = lines.groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    durations = purchases.select(
+        "order_id",
+        seconds_between("order_delivered_customer_date", "order_purchase_timestamp").alias(
+            "actual"
+        ),
+        seconds_between("order_estimated_delivery_date", "order_purchase_timestamp").alias(
+            "estimated"
+        ),
+    )
+    joined = pairs.join(durations, "order_id")
+    both = F.col("actual").isNotNull() & F.col("estimated").isNotNull()
+    judged = F.count(F.when(both, F.lit(1)))
+    late = F.count(F.when(both & (F.col("actual") > F.col("estimated")), F.lit(1)))
+    return joined.groupBy("seller_id").agg(
+        F.sum("lines").cast("bigint").alias("line_count"),
+        F.count(F.lit(1)).cast("bigint").alias("order_count"),
+        F.count("actual").cast("bigint").alias("delivered_orders"),
+        mean_hours("actual").alias("mean_actual_hours"),
+        mean_hours("estimated").alias("mean_estimated_hours"),
+        F.when(judged > 0, late / judged).alias("late_share"),
+    )
+
+
+def holiday_hits_by_scope(hits: DataFrame) -> DataFrame:
+    """Holiday matches per purchase month, role and holiday scope.
+
+    ``hits`` is the stacked customer and seller hit table. ``hit_count``
+    counts matches (a seller order line inside two windows counts twice);
+    ``orders_hit`` counts the distinct orders among them. Both are combined
+    map-side, and the distinct count is keyed by the order as well, so no
+    month or scope gathers its orders in one task.
+    """
+    return hits.groupBy(
+        month_end("purchase_day").alias("month_end"), "role", "holiday_type"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("hit_count"),
+        F.countDistinct("order_id").cast("bigint").alias("orders_hit"),
+    )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtime.operators import labels, quality, reports
+from leadtime.plans import features
 from leadtime.plans.data import DeliveryData
 from leadtime.plans.features import (
+    ALL_HOLIDAY_HITS_SQL,
     CUSTOMER_HITS_CTE,
     CUSTOMER_REGIONS_CTE,
     LABELS_SELECT_SQL,
@@ -113,6 +115,17 @@ def state_holiday_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.state_holiday_delivery(d.purchases, d.buyers, d.windows)
 
 
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, delivery hours and late share per seller."""
+    d = DeliveryData(spark, source_dir)
+    return reports.seller_delivery_performance(d.purchases, d.order_lines)
+
+
+def holiday_hits_by_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer and seller holiday matches per purchase month and scope."""
+    return reports.holiday_hits_by_scope(features.all_holiday_hits(spark, source_dir))
+
+
 # DuckDB SQL stating what each exact report returns, over the raw tables
 # registered as views under their own names.
 
@@ -238,3 +251,28 @@ LEFT JOIN (SELECT order_id, count(*) AS n FROM customer_hits GROUP BY order_id)
   ON r.order_id = h.order_id
 JOIN (SELECT order_id, {LABELS_SELECT_SQL} FROM clean_purchases) l ON r.order_id = l.order_id
 GROUP BY r.state, coalesce(h.n, 0)"""
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = with_ctes(CLEAN_PURCHASES_SQL, CLEAN_ORDER_LINES_SQL) + """
+SELECT p.seller_id, CAST(sum(p.n_lines) AS BIGINT) AS line_count,
+  CAST(count(*) AS BIGINT) AS order_count,
+  CAST(count(l.actual) AS BIGINT) AS delivered_orders,
+  CAST(sum(l.actual) AS DOUBLE) / (3600.0 * count(l.actual)) AS mean_actual_hours,
+  CAST(sum(l.estimated) AS DOUBLE) / (3600.0 * count(l.estimated)) AS mean_estimated_hours,
+  count(*) FILTER (WHERE l.actual > l.estimated)
+    / count(*) FILTER (WHERE l.actual IS NOT NULL AND l.estimated IS NOT NULL) AS late_share
+FROM (SELECT seller_id, order_id, count(*) AS n_lines FROM clean_lines
+      GROUP BY seller_id, order_id) p
+JOIN (SELECT order_id,
+        CAST(epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp) AS BIGINT)
+          AS actual,
+        CAST(epoch(order_estimated_delivery_date) - epoch(order_purchase_timestamp) AS BIGINT)
+          AS estimated
+      FROM clean_purchases) l ON p.order_id = l.order_id
+GROUP BY p.seller_id"""
+
+HOLIDAY_HITS_BY_SCOPE_SQL = f"""
+SELECT CAST(last_day(purchase_day) AS DATE) AS month_end, role, holiday_type,
+  CAST(count(*) AS BIGINT) AS hit_count, CAST(count(DISTINCT order_id) AS BIGINT) AS orders_hit
+FROM ({ALL_HOLIDAY_HITS_SQL}) hits
+GROUP BY 1, 2, 3"""

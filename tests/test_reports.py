@@ -30,6 +30,11 @@ CASES = {
         r.MONTHLY_ACTUAL_VS_ESTIMATED_SQL,
     ),
     "state_holiday_delivery": (r.state_holiday_delivery, r.STATE_HOLIDAY_DELIVERY_SQL),
+    "seller_delivery_performance": (
+        r.seller_delivery_performance,
+        r.SELLER_DELIVERY_PERFORMANCE_SQL,
+    ),
+    "holiday_hits_by_scope": (r.holiday_hits_by_scope, r.HOLIDAY_HITS_BY_SCOPE_SQL),
 }
 
 
