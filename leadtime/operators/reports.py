@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.functions.columns import mean_hours, month_end, seconds_between
@@ -152,6 +152,14 @@ def _labels_by_state(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     return _with_buyer(delivery_labels(purchases, "customer_id"), buyers, "left")
 
 
+def _mean_actual_hours() -> Column:
+    return mean_hours(seconds_between("order_delivered_customer_date", "order_purchase_timestamp"))
+
+
+def _mean_estimated_hours() -> Column:
+    return mean_hours(seconds_between("order_estimated_delivery_date", "order_purchase_timestamp"))
+
+
 def late_delivery_rate_by_state(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """Share of delivered orders arriving after the estimated day, per state."""
     delivered = _labels_by_state(purchases, buyers).filter(
@@ -163,8 +171,8 @@ def late_delivery_rate_by_state(purchases: DataFrame, buyers: DataFrame) -> Data
         .agg(
             F.count(F.lit(1)).alias("delivered_count"),
             F.count(F.when(late, 1)).alias("late_count"),
-            F.avg("label_actual_delivery_duration").alias("mean_actual_hours"),
-            F.avg("label_estimated_delivery_duration").alias("mean_estimated_hours"),
+            _mean_actual_hours().alias("mean_actual_hours"),
+            _mean_estimated_hours().alias("mean_estimated_hours"),
         )
         .select(
             "customer_state",
@@ -178,14 +186,18 @@ def late_delivery_rate_by_state(purchases: DataFrame, buyers: DataFrame) -> Data
 
 
 def monthly_actual_vs_estimated(purchases: DataFrame) -> DataFrame:
-    """Monthly order and delivery counts with mean actual and estimated hours."""
+    """Monthly order and delivery counts with mean actual and estimated hours.
+
+    Means are taken over whole seconds (see :func:`mean_hours`), so they do
+    not depend on how rows are spread over tasks.
+    """
     return on_month_spine(
         delivery_labels(purchases),
         "order_purchase_timestamp",
         F.count(F.lit(1)).alias("order_count"),
         F.count("label_actual_delivery_duration").alias("delivered_count"),
-        F.avg("label_actual_delivery_duration").alias("mean_actual_hours"),
-        F.avg("label_estimated_delivery_duration").alias("mean_estimated_hours"),
+        _mean_actual_hours().alias("mean_actual_hours"),
+        _mean_estimated_hours().alias("mean_estimated_hours"),
         fill_zero=("order_count", "delivered_count"),
     )
 
@@ -254,7 +266,7 @@ def state_holiday_delivery(
     ).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.count("label_actual_delivery_duration").alias("delivered_count"),
-        F.avg("label_actual_delivery_duration").alias("mean_actual_hours"),
+        _mean_actual_hours().alias("mean_actual_hours"),
     )
 
 

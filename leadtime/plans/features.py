@@ -270,6 +270,18 @@ LABELS_SELECT_SQL = """
   (epoch(order_estimated_delivery_date) - epoch(order_purchase_timestamp)) / 3600.0
     AS label_estimated_delivery_duration"""
 
+SECONDS_SELECT_SQL = """
+  CAST(epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp) AS BIGINT)
+    AS actual_seconds,
+  CAST(epoch(order_estimated_delivery_date) - epoch(order_purchase_timestamp) AS BIGINT)
+    AS estimated_seconds"""
+
+
+def mean_hours_sql(seconds: str) -> str:
+    """SQL mean of a whole-second column in hours: integer sum, one division."""
+    return f"CAST(sum({seconds}) AS DOUBLE) / (3600.0 * count({seconds}))"
+
+
 DELIVERY_LABELS_SQL = with_ctes(CLEAN_PURCHASES_SQL) + f"""
 SELECT order_id, order_purchase_timestamp, order_delivered_customer_date,
   order_estimated_delivery_date, {LABELS_SELECT_SQL}

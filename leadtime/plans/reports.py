@@ -12,7 +12,9 @@ from leadtime.plans.features import (
     CUSTOMER_HITS_CTE,
     CUSTOMER_REGIONS_CTE,
     LABELS_SELECT_SQL,
+    SECONDS_SELECT_SQL,
     WINDOWS_SQL,
+    mean_hours_sql,
 )
 from leadtime.sources.ingest import (
     CLEAN_HOLIDAYS_SQL,
@@ -215,26 +217,26 @@ SELECT CAST((SELECT count(order_id) FROM purchases) AS BIGINT) AS order_rows,
 
 LABELLED_CTE = f"""
 labelled AS (
-  SELECT p.*, b.customer_state, {LABELS_SELECT_SQL}
+  SELECT p.*, b.customer_state, {LABELS_SELECT_SQL}, {SECONDS_SELECT_SQL}
   FROM clean_purchases p LEFT JOIN buyers b ON p.customer_id = b.customer_id
 )"""
 
-LATE_DELIVERY_RATE_BY_STATE_SQL = with_ctes(CLEAN_PURCHASES_SQL, LABELLED_CTE) + """
+LATE_DELIVERY_RATE_BY_STATE_SQL = with_ctes(CLEAN_PURCHASES_SQL, LABELLED_CTE) + f"""
 SELECT customer_state, CAST(count(*) AS BIGINT) AS delivered_count,
   CAST(count(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE)
     > CAST(order_estimated_delivery_date AS DATE)) AS BIGINT) AS late_count,
   count(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE)
     > CAST(order_estimated_delivery_date AS DATE)) / count(*) AS late_share,
-  avg(label_actual_delivery_duration) AS mean_actual_hours,
-  avg(label_estimated_delivery_duration) AS mean_estimated_hours
+  {mean_hours_sql("actual_seconds")} AS mean_actual_hours,
+  {mean_hours_sql("estimated_seconds")} AS mean_estimated_hours
 FROM labelled WHERE order_delivered_customer_date IS NOT NULL
 GROUP BY customer_state"""
 
-MONTHLY_ACTUAL_VS_ESTIMATED_SQL = with_ctes(CLEAN_PURCHASES_SQL, LABELLED_CTE, MONTHS_CTE) + """
+MONTHLY_ACTUAL_VS_ESTIMATED_SQL = with_ctes(CLEAN_PURCHASES_SQL, LABELLED_CTE, MONTHS_CTE) + f"""
 SELECT m.month_end, CAST(count(l.order_id) AS BIGINT) AS order_count,
   CAST(count(l.label_actual_delivery_duration) AS BIGINT) AS delivered_count,
-  avg(l.label_actual_delivery_duration) AS mean_actual_hours,
-  avg(l.label_estimated_delivery_duration) AS mean_estimated_hours
+  {mean_hours_sql("l.actual_seconds")} AS mean_actual_hours,
+  {mean_hours_sql("l.estimated_seconds")} AS mean_estimated_hours
 FROM months m LEFT JOIN labelled l
   ON CAST(last_day(l.order_purchase_timestamp) AS DATE) = m.month_end
 GROUP BY m.month_end"""
@@ -245,11 +247,12 @@ STATE_HOLIDAY_DELIVERY_SQL = with_ctes(
 SELECT r.state AS customer_state, CAST(coalesce(h.n, 0) AS BIGINT) AS customer_holiday_impact,
   CAST(count(*) AS BIGINT) AS order_count,
   CAST(count(l.label_actual_delivery_duration) AS BIGINT) AS delivered_count,
-  avg(l.label_actual_delivery_duration) AS mean_actual_hours
+  {mean_hours_sql("l.actual_seconds")} AS mean_actual_hours
 FROM customer_regions r
 LEFT JOIN (SELECT order_id, count(*) AS n FROM customer_hits GROUP BY order_id) h
   ON r.order_id = h.order_id
-JOIN (SELECT order_id, {LABELS_SELECT_SQL} FROM clean_purchases) l ON r.order_id = l.order_id
+JOIN (SELECT order_id, {LABELS_SELECT_SQL}, {SECONDS_SELECT_SQL} FROM clean_purchases) l
+  ON r.order_id = l.order_id
 GROUP BY r.state, coalesce(h.n, 0)"""
 
 
