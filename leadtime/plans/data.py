@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtime.operators.holidays import holiday_windows
+from leadtime.operators.holidays import holiday_windows, window_days
 from leadtime.sources import ingest
 from leadtime.sources.tables import read_raw
 
@@ -76,15 +76,18 @@ class DeliveryData:
 
         After this call, ``spark.sql`` can query ``purchases``, ``order_lines``,
         ``payments``, ``buyers``, ``merchants``, ``products``, ``geolocation``,
-        ``holidays``, ``states``, ``city_population`` and ``holiday_windows``
-        by name. The views are lazy plans over the exports, so SQL written
-        against them gets the same pruning and pushdown as the DataFrame
-        jobs. Returns the view names.
+        ``holidays``, ``states``, ``city_population``, ``holiday_windows`` and
+        ``holiday_days`` (one row per window and day it covers, for matching
+        purchase days with an equi-join instead of a range join) by name. The
+        views are lazy plans over the exports, so SQL written against them
+        gets the same pruning and pushdown as the DataFrame jobs. Returns the
+        view names.
         """
-        names = [*VIEW_TABLES, "holiday_windows"]
+        names = [*VIEW_TABLES, "holiday_windows", "holiday_days"]
         for name in VIEW_TABLES:
             getattr(self, name).createOrReplaceTempView(name)
         self.windows.createOrReplaceTempView("holiday_windows")
+        window_days(self.windows).createOrReplaceTempView("holiday_days")
         return names
 
 

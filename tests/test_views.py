@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from leadtime.plans.data import DeliveryData
-from leadtime.plans.features import customer_holiday_impact
-from tests.compare import rows_of
+from leadtime.plans.features import CUSTOMER_HOLIDAY_IMPACT_SQL, customer_holiday_impact
+from leadtime.plans.sql import sql_holiday_match
+from tests.compare import assert_same_rows, rows_of
 
 # Customer holiday matches per order, by scope, as SQL over the views.
 CUSTOMER_IMPACT_SQL = """
@@ -46,3 +47,11 @@ def test_sql_holiday_match_equals_operator(spark, sf_dir):
 def test_sql_holiday_match_on_odd_rows(spark, odd_dir):
     DeliveryData(spark, odd_dir).register_views()
     assert rows_of(spark.sql(CUSTOMER_IMPACT_SQL)) == rows_of(customer_holiday_impact(spark, odd_dir))
+
+
+def test_sql_holiday_match_query(spark, sf_dir, duck):
+    assert_same_rows(sql_holiday_match(spark, sf_dir), duck, CUSTOMER_HOLIDAY_IMPACT_SQL)
+
+
+def test_sql_holiday_match_query_on_odd_rows(spark, odd_dir, duck_odd):
+    assert_same_rows(sql_holiday_match(spark, odd_dir), duck_odd, CUSTOMER_HOLIDAY_IMPACT_SQL)
