@@ -37,7 +37,8 @@ def order_payment_total(payments: DataFrame) -> DataFrame:
     )
 
 
-def _with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``lines`` with the product category of each line (null when unknown)."""
     return lookup(lines, products.select("product_id", "product_category_name"), "product_id")
 
 
@@ -55,7 +56,7 @@ def items_per_order(lines: DataFrame) -> DataFrame:
 def categories_per_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct product categories per order, a missing category being one value."""
     return (
-        _with_category(lines.select("order_id", "product_id"), products)
+        with_category(lines.select("order_id", "product_id"), products)
         .groupBy("order_id")
         .agg(distinct_count("product_category_name").alias("feat_num_cat_per_order"))
     )
@@ -79,7 +80,7 @@ def seller_cities_per_order(lines: DataFrame, merchants: DataFrame) -> DataFrame
 
 def enrich_lines(lines: DataFrame, products: DataFrame, merchants: DataFrame) -> DataFrame:
     """Lines with product category and seller city and state looked up."""
-    return _with_seller_place(_with_category(lines, products), merchants)
+    return _with_seller_place(with_category(lines, products), merchants)
 
 
 def line_aggregates(enriched_lines: DataFrame, *extra) -> DataFrame:

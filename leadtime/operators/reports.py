@@ -19,6 +19,7 @@ from leadtime.functions.columns import mean_hours, month_end, seconds_between
 from leadtime.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, lookup
 from leadtime.operators.holidays import WindowCounts
 from leadtime.operators.labels import delivery_labels
+from leadtime.operators.orders import with_category
 
 
 def month_spine(df: DataFrame, ts: str) -> DataFrame:
@@ -294,20 +295,18 @@ def monthly_delivery_comparison(predictions: DataFrame, training: DataFrame) ->
     )
 
 
-def seller_delivery_performance(purchases: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per seller: lines, orders, delivered orders, mean hours and late share.
+def _delivery_summary(pairs: DataFrame, purchases: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: lines, orders, delivered orders, mean hours and late share.
 
-    An order weighs once per seller, however many of its lines that seller
-    shipped; lines of orders missing from ``purchases`` are left out. Lines
-    collapse to (seller, order) pairs inside their ``order_id`` partitioning,
-    join the purchase labels on the same partitioning, and the per-seller
-    totals are combined map-side first, so a seller holding a large share of
-    all lines reaches the final aggregate as one partial row per task.
-    ``late_share`` is the share of orders with both durations whose actual
-    hours exceed the estimated hours. Means are taken over whole seconds, so
-    they do not depend on how rows are spread over tasks.
+    ``pairs`` holds one row per (``key``, ``order_id``) with its line count,
+    so an order weighs once per key. Orders missing from ``purchases`` are
+    left out. Totals are combined map-side before the only shuffle on
+    ``key``, so a key holding a large share of all lines reaches the final
+    aggregate as one partial row per task. ``late_share`` is the share of
+    orders with both durations whose actual hours exceed the estimated hours.
+    Means are taken over whole seconds, so they do not depend on how rows
+    are spread over tasks.
     """
-    pairs = lines.groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
     durations = purchases.select(
         "order_id",
         seconds_between("order_delivered_customer_date", "order_purchase_timestamp").alias(
@@ -321,7 +320,7 @@ def seller_delivery_performance(purchases: DataFrame, lines: DataFrame) -> DataF
     both = F.col("actual").isNotNull() & F.col("estimated").isNotNull()
     judged = F.count(F.when(both, F.lit(1)))
     late = F.count(F.when(both & (F.col("actual") > F.col("estimated")), F.lit(1)))
-    return joined.groupBy("seller_id").agg(
+    return joined.groupBy(key).agg(
         F.sum("lines").cast("bigint").alias("line_count"),
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
         F.count("actual").cast("bigint").alias("delivered_orders"),
@@ -331,6 +330,32 @@ def seller_delivery_performance(purchases: DataFrame, lines: DataFrame) -> DataF
     )
 
 
+def seller_delivery_performance(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per seller: lines, orders, delivered orders, mean hours and late share.
+
+    Lines collapse to (seller, order) pairs inside their ``order_id``
+    partitioning and join the purchase durations on the same partitioning;
+    see :func:`_delivery_summary` for the columns.
+    """
+    pairs = lines.groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    return _delivery_summary(pairs, purchases, "seller_id")
+
+
+def category_delivery_hours(
+    purchases: DataFrame, lines: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per product category: lines, orders, delivered orders, mean hours and late share.
+
+    Lines of products without a category, or of unknown products, form the
+    null category. Columns as in :func:`_delivery_summary`.
+    """
+    categorised = with_category(lines.select("order_id", "product_id"), products)
+    pairs = categorised.groupBy("product_category_name", "order_id").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return _delivery_summary(pairs, purchases, "product_category_name")
+
+
 def holiday_hits_by_scope(hits: DataFrame) -> DataFrame:
     """Holiday matches per purchase month, role and holiday scope.
 

@@ -123,6 +123,12 @@ def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFra
     return reports.seller_delivery_performance(d.purchases, d.order_lines)
 
 
+def category_delivery_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, delivery hours and late share per product category."""
+    d = DeliveryData(spark, source_dir)
+    return reports.category_delivery_hours(d.purchases, d.order_lines, d.products)
+
+
 def holiday_hits_by_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer and seller holiday matches per purchase month and scope."""
     return reports.holiday_hits_by_scope(features.all_holiday_hits(spark, source_dir))
@@ -256,23 +262,43 @@ JOIN (SELECT order_id, {LABELS_SELECT_SQL}, {SECONDS_SELECT_SQL} FROM clean_purc
 GROUP BY r.state, coalesce(h.n, 0)"""
 
 
-SELLER_DELIVERY_PERFORMANCE_SQL = with_ctes(CLEAN_PURCHASES_SQL, CLEAN_ORDER_LINES_SQL) + """
-SELECT p.seller_id, CAST(sum(p.n_lines) AS BIGINT) AS line_count,
-  CAST(count(*) AS BIGINT) AS order_count,
-  CAST(count(l.actual) AS BIGINT) AS delivered_orders,
-  CAST(sum(l.actual) AS DOUBLE) / (3600.0 * count(l.actual)) AS mean_actual_hours,
-  CAST(sum(l.estimated) AS DOUBLE) / (3600.0 * count(l.estimated)) AS mean_estimated_hours,
-  count(*) FILTER (WHERE l.actual > l.estimated)
-    / count(*) FILTER (WHERE l.actual IS NOT NULL AND l.estimated IS NOT NULL) AS late_share
-FROM (SELECT seller_id, order_id, count(*) AS n_lines FROM clean_lines
-      GROUP BY seller_id, order_id) p
-JOIN (SELECT order_id,
+_DURATIONS_SQL = """(SELECT order_id,
         CAST(epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp) AS BIGINT)
           AS actual,
         CAST(epoch(order_estimated_delivery_date) - epoch(order_purchase_timestamp) AS BIGINT)
           AS estimated
-      FROM clean_purchases) l ON p.order_id = l.order_id
-GROUP BY p.seller_id"""
+      FROM clean_purchases)"""
+
+
+def _delivery_summary_sql(key: str, pairs: str) -> str:
+    return f"""
+SELECT p.{key}, CAST(sum(p.n_lines) AS BIGINT) AS line_count,
+  CAST(count(*) AS BIGINT) AS order_count,
+  CAST(count(l.actual) AS BIGINT) AS delivered_orders,
+  {mean_hours_sql("l.actual")} AS mean_actual_hours,
+  {mean_hours_sql("l.estimated")} AS mean_estimated_hours,
+  count(*) FILTER (WHERE l.actual > l.estimated)
+    / count(*) FILTER (WHERE l.actual IS NOT NULL AND l.estimated IS NOT NULL) AS late_share
+FROM ({pairs}) p
+JOIN {_DURATIONS_SQL} l ON p.order_id = l.order_id
+GROUP BY p.{key}"""
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = with_ctes(
+    CLEAN_PURCHASES_SQL, CLEAN_ORDER_LINES_SQL
+) + _delivery_summary_sql(
+    "seller_id",
+    "SELECT seller_id, order_id, count(*) AS n_lines FROM clean_lines GROUP BY seller_id, order_id",
+)
+
+CATEGORY_DELIVERY_HOURS_SQL = with_ctes(
+    CLEAN_PURCHASES_SQL, CLEAN_ORDER_LINES_SQL
+) + _delivery_summary_sql(
+    "product_category_name",
+    """SELECT pr.product_category_name, l.order_id, count(*) AS n_lines
+      FROM clean_lines l LEFT JOIN products pr ON l.product_id = pr.product_id
+      GROUP BY pr.product_category_name, l.order_id""",
+)
 
 HOLIDAY_HITS_BY_SCOPE_SQL = f"""
 SELECT CAST(last_day(purchase_day) AS DATE) AS month_end, role, holiday_type,

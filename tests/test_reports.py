@@ -35,6 +35,7 @@ CASES = {
         r.SELLER_DELIVERY_PERFORMANCE_SQL,
     ),
     "holiday_hits_by_scope": (r.holiday_hits_by_scope, r.HOLIDAY_HITS_BY_SCOPE_SQL),
+    "category_delivery_hours": (r.category_delivery_hours, r.CATEGORY_DELIVERY_HOURS_SQL),
 }
 
 
