@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadtime.functions.columns import distinct_count, month_end
+from leadtime.functions.joins import lookup
 from leadtime.operators.holidays import WindowCounts, holiday_windows
 from leadtime.session import run_folder
 from leadtime.sources import ingest
@@ -195,8 +196,10 @@ def customer_holiday_impact_stream(
     """Customer holiday impact per order as purchases arrive.
 
     Purchases are de-duplicated across batches and joined, without state, to
-    the fixed buyer table and the broadcast holiday count tables read from
-    ``reference_dir``.
+    the fixed buyer table and the holiday count tables read from
+    ``reference_dir``. Both static sides go through the size-checked
+    broadcast, so a micro-batch never re-shuffles a small buyer table; a
+    buyer table past the limit is joined by a shuffle of each batch.
     """
     raw = raw_stream(spark, folders.source, "purchases", max_files_per_trigger)
     parsed = ingest.parse_purchases(raw).filter(F.col("order_purchase_timestamp").isNotNull())
@@ -209,7 +212,7 @@ def customer_holiday_impact_stream(
     counts = WindowCounts.from_windows(
         holiday_windows(ingest.clean_holidays(read_raw(spark, reference_dir, "holidays")))
     )
-    located = orders.join(buyers, "customer_id", "left")
+    located = lookup(orders, buyers, "customer_id")
     impact = counts.place_hits(
         located, "purchase_day", "customer_city", "customer_state", "feat_customer_holiday_impact"
     ).select("order_id", F.col("feat_customer_holiday_impact").cast("bigint"))
