@@ -172,14 +172,17 @@ def exact_quantiles(
 
     ``long`` has ``column_name`` and non-null double ``value``. An
     approximate summary (rank error at most ``n / accuracy``) brackets each
-    target position; the rows below the bracket are only counted, and the
-    distinct values inside it (few, however many rows tie) are ranked to
-    find the two neighbours of the position exactly. If a bracket ever
-    misses its position the column's full range is used instead, which is
-    slower but still exact.
+    target position with a margin of three times that error; the rows below
+    the bracket are only counted, and the distinct values inside it (at most
+    about ``6 n / accuracy`` rows) are ranked to find the two neighbours of
+    the position exactly. A bracket that misses the position or its right
+    neighbour is widened ten-fold, then a hundred-fold, all from the same
+    summary. By the summary's guarantee the widest bracket spans both
+    neighbours once a column has about 70 values, so only shorter columns
+    are ranked over their whole range; no task ever ranks a long column.
     """
-    margin = 3.0 / accuracy
-    grid = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
+    margins = [f / accuracy for f in BRACKET_WIDENINGS]
+    grid = sorted({_clip(p + s * m) for p in probs for m in margins for s in (-1, 1)})
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("value").alias("lo"),
@@ -187,32 +190,52 @@ def exact_quantiles(
         F.percentile_approx("value", grid, accuracy).alias("approx"),
     )
     index = {g: i for i, g in enumerate(grid)}
-    targets = stats.select(
-        "column_name",
-        "n",
-        "lo",
-        "hi",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("p"),
-                        F.col("approx")[index[min(1.0, max(0.0, p - margin))]].alias("lower"),
-                        F.col("approx")[index[min(1.0, max(0.0, p + margin))]].alias("upper"),
-                    )
-                    for p in probs
-                ]
+
+    def targets(margin: float) -> DataFrame:
+        brackets = [
+            F.struct(
+                F.lit(p).alias("p"),
+                F.col("approx")[index[_clip(p - margin)]].alias("lower"),
+                F.col("approx")[index[_clip(p + margin)]].alias("upper"),
             )
-        ),
-    ).withColumn("k", F.floor(F.col("p") * (F.col("n") - 1)).cast("bigint"))
-    result = _bracketed_quantiles(long, targets)
-    missed = result.filter(F.col("quantile").isNull() & (F.col("n") > 0))
-    if missed.limit(1).count():
-        wide = targets.withColumn("lower", F.col("lo")).withColumn("upper", F.col("hi"))
-        result = _bracketed_quantiles(long, wide)
+            for p in probs
+        ]
+        return stats.select(
+            "column_name", "n", "lo", "hi", F.inline(F.array(*brackets))
+        ).withColumn("k", F.floor(F.col("p") * (F.col("n") - 1)).cast("bigint"))
+
+    def missed(result: DataFrame) -> DataFrame:
+        return result.filter(F.col("quantile").isNull() & (F.col("n") > 0)).select(
+            "column_name", "p"
+        )
+
+    result = _bracketed_quantiles(long, targets(margins[0]))
+    for margin in margins[1:]:
+        if not missed(result).limit(1).count():
+            break
+        result = _bracketed_quantiles(long, targets(margin))
+    short = missed(result)
+    if short.limit(1).count():
+        whole = (
+            targets(margins[-1])
+            .join(short, ["column_name", "p"], "left_semi")
+            .withColumn("lower", F.col("lo"))
+            .withColumn("upper", F.col("hi"))
+        )
+        result = result.join(short, ["column_name", "p"], "left_anti").unionByName(
+            _bracketed_quantiles(long, whole)
+        )
     return result.select("column_name", "p", "quantile")
 
 
+# Bracket half-widths tried in turn, in multiples of the summary's rank error.
+BRACKET_WIDENINGS = (3, 30, 300)
+
+
+def _clip(p: float) -> float:
+    return min(1.0, max(0.0, p))
+
+
 def _bracketed_quantiles(long: DataFrame, targets: DataFrame) -> DataFrame:
     # At most one row per column and probability: safe to broadcast.
     t = F.broadcast(targets)
