@@ -427,7 +427,9 @@ def profile_top_values(df: DataFrame, top: int = 10, salt_buckets: int = 64) ->
     Ties in count go to the smaller value. Candidates are first chosen per
     salted slice of each column's distinct values, so no task ranks all the
     values of a high-cardinality column; the final ranking sees at most
-    ``top * salt_buckets`` candidates per column.
+    ``top * salt_buckets`` candidates per column. Each ``row_number() <= top``
+    filter plans as a partial group limit before its shuffle, so every map
+    task ships only its own ``top`` rows per slice.
     """
     cols = discrete_columns(df)
     counts = value_counts(df, cols)
