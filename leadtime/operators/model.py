@@ -24,13 +24,24 @@ VECTOR = "features_vector"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Forest shape: every split weighs all seven inputs."""
+    """Forest shape: every split weighs all seven inputs.
+
+    ``max_memory_mb`` and ``cache_node_ids`` only schedule the training:
+    more memory for split statistics lets each pass over the data grow more
+    tree nodes at once, and cached node ids spare re-routing every row from
+    the root on each pass (they are checkpointed to the session's checkpoint
+    folder every ``checkpoint_interval`` passes). The fitted trees are the
+    same either way.
+    """
 
     num_trees: int = 100
     max_depth: int = 10
     feature_subset: str = "all"
     max_bins: int = 32
     seed: int = 42
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
 
 
 def assemble_features(training: DataFrame) -> DataFrame:
@@ -54,6 +65,9 @@ def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
         featureSubsetStrategy=settings.feature_subset,
         maxBins=settings.max_bins,
         seed=settings.seed,
+        maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=settings.cache_node_ids,
+        checkpointInterval=settings.checkpoint_interval,
     )
     return Pipeline(stages=[assembler, forest])
 
