@@ -234,11 +234,20 @@ def validation_flag(order_id, seed: int = 42, validation_percent: int = 20):
     return (h % 100) < validation_percent
 
 
+def with_side(training: DataFrame, seed: int = 42, validation_percent: int = 20) -> DataFrame:
+    """``training`` with ``is_validation``, true for the hold-out orders.
+
+    The side is a function of ``order_id`` alone, so it is a narrow column:
+    fitting, scoring and evaluation filter on it without joining the table
+    to its own split.
+    """
+    return training.withColumn(
+        "is_validation", validation_flag(F.col("order_id"), seed, validation_percent)
+    )
+
+
 def train_validation_split(
     training: DataFrame, seed: int = 42, validation_percent: int = 20
 ) -> DataFrame:
     """Side of each training order: ``is_validation`` true for the hold-out."""
-    return training.select(
-        "order_id",
-        validation_flag(F.col("order_id"), seed, validation_percent).alias("is_validation"),
-    )
+    return with_side(training, seed, validation_percent).select("order_id", "is_validation")

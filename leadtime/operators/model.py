@@ -72,12 +72,9 @@ def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(
-    training: DataFrame, split: DataFrame, settings: ForestSettings = ForestSettings()
-) -> PipelineModel:
-    """Fit on the training side of the split only."""
-    train_rows = training.join(split.filter(~F.col("is_validation")), "order_id", "left_semi")
-    return forest_pipeline(settings).fit(train_rows)
+def fit_forest(sided: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
+    """Fit on the training side only; ``sided`` carries ``is_validation``."""
+    return forest_pipeline(settings).fit(sided.filter(~F.col("is_validation")))
 
 
 def score(model: PipelineModel, rows: DataFrame, output: str = "predictions") -> DataFrame:
@@ -89,9 +86,9 @@ def score(model: PipelineModel, rows: DataFrame, output: str = "predictions") ->
     return model.transform(rows).drop(VECTOR)
 
 
-def predictions_table(model: PipelineModel, training: DataFrame, split: DataFrame) -> DataFrame:
+def predictions_table(model: PipelineModel, sided: DataFrame) -> DataFrame:
     """Every training order with its inputs, target, side and prediction."""
-    scored = score(model, training.join(split, "order_id"))
+    scored = score(model, sided)
     return scored.select("order_id", *MODEL_INPUTS, TARGET, "is_validation", "predictions")
 
 
@@ -118,9 +115,9 @@ def evaluate_r2(predictions: DataFrame) -> DataFrame:
     return r_squared(predictions.filter(F.col("is_validation")), TARGET, "predictions")
 
 
-def estimated_date_r2(training: DataFrame, split: DataFrame) -> DataFrame:
+def estimated_date_r2(sided: DataFrame) -> DataFrame:
     """R squared of the shop's own estimate as a predictor, on validation orders."""
-    validation = training.join(split.filter(F.col("is_validation")), "order_id", "left_semi")
+    validation = sided.filter(F.col("is_validation"))
     return r_squared(validation, TARGET, "label_estimated_delivery_duration")
 
 

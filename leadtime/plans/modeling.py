@@ -52,12 +52,10 @@ def train_delivery_model(
         evaluation=f"{output_dir}/evaluation",
     )
     training = dataset.training_table(build_feature_table(spark, source_dir, run.features))
-    split = dataset.train_validation_split(training)
-    fitted = model.fit_forest(training, split, settings)
+    sided = dataset.with_side(training)
+    fitted = model.fit_forest(sided, settings)
     fitted.write().overwrite().save(run.model)
-    predictions = write_and_reload(
-        spark, model.predictions_table(fitted, training, split), run.predictions
-    )
+    predictions = write_and_reload(spark, model.predictions_table(fitted, sided), run.predictions)
     write_table(model.evaluate_r2(predictions), run.evaluation)
     return run
 
@@ -93,7 +91,7 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions before and after saving and reloading the forest."""
     out = run_folder(spark, "round_trip")
     training = dataset.training_table(build_feature_table(spark, source_dir, f"{out}/feature_job"))
-    fitted = model.fit_forest(training, dataset.train_validation_split(training))
+    fitted = model.fit_forest(dataset.with_side(training))
     fitted.write().overwrite().save(f"{out}/model")
     return model.round_trip(fitted, PipelineModel.load(f"{out}/model"), training)
 
@@ -110,7 +108,7 @@ def estimated_date_r2(spark: SparkSession, source_dir: str) -> DataFrame:
     training = dataset.training_table(
         build_feature_table(spark, source_dir, run_folder(spark, "estimate"))
     )
-    return model.estimated_date_r2(training, dataset.train_validation_split(training))
+    return model.estimated_date_r2(dataset.with_side(training))
 
 
 def validate_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:

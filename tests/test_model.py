@@ -164,9 +164,9 @@ def test_planted_target_is_learned(spark, training):
             + 12 * F.col("feat_customer_holiday_impact")
         ).cast("double"),
     )
-    split = dataset.train_validation_split(planted)
-    fitted = model.fit_forest(planted, split)
-    r2 = model.evaluate_r2(model.predictions_table(fitted, planted, split)).first().r2
+    sided = dataset.with_side(planted)
+    fitted = model.fit_forest(sided)
+    r2 = model.evaluate_r2(model.predictions_table(fitted, sided)).first().r2
     assert r2 > 0.8
 
 
