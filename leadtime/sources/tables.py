@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from leadtime.sources.schemas import RAW
 
 
+# CSV exports whose header names contain quoted line breaks; read by position.
+POSITIONAL_CSV_TABLES = ("states",)
+
+
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -25,11 +29,17 @@ def read_raw(
     fmt: str = "parquet",
     multiline: bool = False,
 ) -> DataFrame:
-    """One raw table under ``source_dir`` with its declared schema."""
+    """One raw table under ``source_dir`` with its declared schema.
+
+    CSV tables are read by header name, except those whose header spans
+    several lines (:data:`POSITIONAL_CSV_TABLES`), which are read by position.
+    """
     schema = RAW[name]
     path = table_path(source_dir, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
+    if fmt == "csv" and name in POSITIONAL_CSV_TABLES:
+        return read_csv_positional(spark, path, name)
     if fmt == "csv":
         return read_csv_by_header(spark, path, name, multiline=multiline)
     raise ValueError(f"unsupported format {fmt!r}")

@@ -115,3 +115,35 @@ def test_csv_header_spanning_lines(spark):
         0.778,
     )
     assert rows[0].largest_city is None
+
+
+def test_read_raw_routes_multiline_headers(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Invented reference row under a header whose names contain line breaks.
+    with open(os.path.join(folder, "states.csv"), "w", encoding="utf-8") as fh:
+        fh.write('"State\nName","Code","Capital","Largest\ncity","Area\n(km2)","Population",')
+        fh.write('"Density","GDP\n(millions)","HDI"\n')
+        fh.write('Alto Sul,AS,Porto,,"835,534","72,872,419",87.22,"2,686,186",0.778\n')
+    rows = ingest.clean_states(tables.read_raw(spark, folder, "states", fmt="csv")).collect()
+    assert [(r.code, r.population) for r in rows] == [("AS", 72872419)]
+
+
+def test_feature_table_from_csv_exports(spark, sf_dir):
+    from leadtime.plans.features import build_feature_table
+    from leadtime.sources.schemas import ALL_TABLES
+    from tests.compare import rows_of
+
+    folder = tempfile.mkdtemp(prefix="csv-exports-")
+    for name in ALL_TABLES:
+        if name in tables.POSITIONAL_CSV_TABLES:
+            continue
+        (
+            tables.read_raw(spark, sf_dir, name)
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(folder, f"{name}.csv"))
+        )
+    from_csv = build_feature_table(spark, folder, tempfile.mkdtemp(prefix="f-csv-"), fmt="csv")
+    from_parquet = build_feature_table(spark, sf_dir, tempfile.mkdtemp(prefix="f-pq-"))
+    assert rows_of(from_csv) == rows_of(from_parquet)
