@@ -86,11 +86,18 @@ def _pack(encoding: tiktoken.Encoding, pieces: Iterator[str]) -> bytes:
     return b"".join(np.array(encoding.encode_ordinary(p), "<u4").tobytes() for p in pieces)
 
 
+def _decode(encoding: tiktoken.Encoding, ids: bytes) -> bytes:
+    return encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist())
+
+
 def encode_texts(
-    documents: DataFrame, ranks: bytes, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS
+    documents: DataFrame, ranks: bytes, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS, decode: bool = False
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` (packed) of every row; null texts are empty.
 
+    With ``decode``, ``decoded`` has the bytes that the ids stand for, from the
+    same pass.
+
     Texts of up to ``chunk`` characters are encoded where they are read. Only
     longer ones are shuffled, in chunks. Rows stay apart even if ids repeat or
     are null: a long row is known by its id and a digest of its text, and equal
@@ -99,9 +106,13 @@ def encode_texts(
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _pack(_encoding(sent.value), iter([t])))
+    def coded(pieces: Iterator[str]) -> tuple[bytes, bytes | None]:
+        ids = _pack(_encoding(sent.value), pieces)
+        return ids, _decode(_encoding(sent.value), ids) if decode else None
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([coded(iter([t])) for t in texts], columns=["token_ids", "decoded"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,17 +133,19 @@ def encode_texts(
     def join(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("no")
         chunks = list(zip(group["text"], map(list, group["head"]), map(list, group["tail"])))
-        return group.head(1)[["doc_id", "copies"]].assign(token_ids=_pack(_encoding(sent.value), stitch(chunks, overlap)))
+        ids, decoded = coded(stitch(chunks, overlap))
+        return group.head(1)[["doc_id", "copies"]].assign(token_ids=ids, decoded=decoded)
 
-    short = texts.filter(F.length("text") <= chunk).select("doc_id", encode("text").alias("token_ids"))
+    short = texts.filter(F.length("text") <= chunk).select("doc_id", encode("text").alias("coded"))
     long = texts.filter(F.length("text") > chunk).withColumn("digest", F.sha2("text", 256))
     long = long.groupBy("doc_id", "digest").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
     columns = "doc_id long, copies long, digest string, no long, text string"
     chunks = long.select("doc_id", "copies", "digest", "text").mapInPandas(cut, columns).repartition("doc_id", "digest", "no")
     pieces = chunks.mapInPandas(pretokenise, f"{columns}, head array<long>, tail array<long>")
-    joined = pieces.groupBy("doc_id", "digest").applyInPandas(join, "doc_id long, copies long, token_ids binary")
+    joined = pieces.groupBy("doc_id", "digest").applyInPandas(join, "doc_id long, copies long, token_ids binary, decoded binary")
     repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return short.unionByName(repeated.select("doc_id", "token_ids"))
+    columns = ["doc_id", "token_ids", *["decoded"] * decode]
+    return short.select("doc_id", "coded.*").select(columns).unionByName(repeated.select(columns))
 
 
 def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -141,6 +154,6 @@ def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else _encoding(sent.value).decode_bytes(np.frombuffer(x, "<u4").tolist()))
+        return ids.map(lambda x: None if x is None else _decode(_encoding(sent.value), x))
 
     return encoded.withColumn("decoded", decode("token_ids"))

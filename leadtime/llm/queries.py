@@ -44,8 +44,7 @@ def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    ranks = byte_bpe.read_ranks()
-    coded = byte_bpe.decode_texts(byte_bpe.encode_texts(read_table(spark, sf_dir, "documents"), ranks), ranks)
+    coded = byte_bpe.encode_texts(read_table(spark, sf_dir, "documents"), byte_bpe.read_ranks(), decode=True)
     return coded.select(
         "doc_id",
         F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

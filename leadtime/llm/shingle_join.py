@@ -38,9 +38,11 @@ MIN_PERCENT = 80
 SAMPLE_DOCUMENTS = 20_000
 # A shingle is frequent from this many sampled documents on.
 FREQUENT = 20
-PART_SHINGLES = 1_500_000
+PART_SHINGLES = 2_000_000
 BLOCK_SETS = 384
 SUBSET = 2
+# A comparison within a block is a few multiplications; a key is written, shuffled and joined.
+COMPARISON_PER_KEY = 0.001
 
 
 def shingle_sets(texts: list[bytes | None], n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -113,42 +115,49 @@ def _unpack(packed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(join("sets", np.int64), join("runs", np.int32)), join("shingles", np.uint64), join("counts", np.int32)
 
 
-def _read_sets(documents: DataFrame, frequent: np.ndarray, parts: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """One pass over the texts: the sets' records and the entries of the inverted index.
+def _hashed_sets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles, whose they are, and the size and hash of each text's whole set."""
+    shingles, owner = shingle_sets(texts)
+    sizes = np.bincount(owner, minlength=len(texts))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
+    return shingles, owner, sizes, mix(sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64)).view(np.int64)
 
-    A record has ``doc_id``, ``size``, ``set`` (a hash of the whole set, null
-    without words) and the set's frequent shingles.
-    """
-    spark = documents.sparkSession
-    known = spark.sparkContext.broadcast(frequent)
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+
+def _read_records(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``doc_id``, ``size``, ``set`` (a hash of the whole set, null without words) and frequent shingles."""
+    known = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
         for batch in batches:
             texts = batch["text"].tolist()
             for part in text_slices(texts):
-                shingles, owner = shingle_sets(texts[part])
-                sizes = np.bincount(owner, minlength=part.stop - part.start)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
-                sets = mix(sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+                shingles, owner, sizes, sets = _hashed_sets(texts[part])
                 common = _is_in(shingles, known.value)
-                new = np.array([n > 0 and not (s in seen or seen.add(s)) for s, n in zip(sets.tolist(), sizes)], bool)
-                held = [shingles[a:b][common[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                ids = batch["doc_id"].iloc[part]
-                record = pd.DataFrame({"doc_id": ids.to_numpy(), "size": sizes, "set": pd.array(sets, "Int64"), "frequent": held})
-                record.loc[sizes == 0, "set"] = pd.NA
-                yield record.reindex(columns=[*record.columns, "part", "sets", "runs", "shingles", "counts"])
-                pick = ~common & new[owner]
-                entries = _by_part((shingles[pick] % np.uint64(parts)).astype(np.int32), sets[owner[pick]], shingles[pick])
-                yield entries.reindex(columns=[*record.columns, *entries.columns])
-
-    both = texts.mapInPandas(read, f"doc_id long, size long, set long, frequent binary, {PACKED}")
-    both.withColumn("kind", F.when(F.col("part").isNull(), "record").otherwise("entry")).write.partitionBy("kind").parquet(folder)
-    read_back = spark.read.schema(f"doc_id long, size long, set long, frequent binary, {PACKED}, kind string").parquet(folder)
-    records = read_back.filter("kind = 'record'").select("doc_id", "size", "set", "frequent")
-    return records, read_back.filter("kind = 'entry'").select("part", "sets", "runs", "shingles", "counts")
+                shingles, ends = shingles[common], np.searchsorted(owner[common], np.arange(len(sizes) + 1))
+                held = [shingles[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                record = pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "size": sizes})
+                yield record.assign(set=pd.array(sets, "Int64"), frequent=held).assign(set=lambda x: x["set"].where(x["size"] > 0))
+
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return texts.mapInPandas(read, "doc_id long, size long, set long, frequent binary")
+
+
+def _index(documents: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
+    """The entries of the inverted index for all other shingles; each task enters equal sets once."""
+    known = documents.sparkSession.sparkContext.broadcast(frequent)
+
+    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in text_slices(texts):
+                shingles, owner, _, sets = _hashed_sets(texts[part])
+                new = np.array([not (s in seen or seen.add(s)) for s in sets.tolist()], bool)
+                pick = new[owner] & ~_is_in(shingles, known.value)
+                yield _by_part((shingles[pick] % np.uint64(parts)).astype(np.int32), sets[owner[pick]], shingles[pick])
+
+    return documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(enter, PACKED)
 
 
 def _shared_shingles(entries: DataFrame, parts: int) -> DataFrame:
@@ -213,12 +222,12 @@ def choose_boundary(sizes: pd.DataFrame, percent: int) -> int:
 
     ``sizes`` has, by ``size``, the number of sets ``n`` and the mean number
     ``listed`` of sets in the lists of their keys. A subset costs one key; a
-    list costs its key and a comparison with each other set in it.
+    list costs its key and a cheap comparison with each other set in it.
     """
     total = best = boundary = 0
     for row in sizes.sort_values("size").itertuples():
         keys = row.size - needed(row.size, percent) + 1
-        total += row.n * (keys * (keys + 1) / 2 - keys * max(1.0, row.listed))
+        total += row.n * (keys * (keys + 1) / 2 - keys * (1 + COMPARISON_PER_KEY * row.listed))
         if total <= best:
             best, boundary = total, row.size
     return int(boundary)
@@ -330,13 +339,14 @@ def join_similar(documents: DataFrame, percent: int = MIN_PERCENT, sample: int =
     frequent = _frequent_shingles(documents, sample)
     letters = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(16, ceil(letters / 6 / PART_SHINGLES))  # about one shingle for every six bytes
-    records, entries = _read_sets(documents, frequent, parts, f"{folder}/sets")
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    candidates = written(_candidates(_shared_shingles(entries, parts), records, parts, percent), "candidates")
+    records = written(_read_records(documents, frequent), "records")
+    shared = _shared_shingles(_index(documents, frequent, parts), parts)
+    candidates = written(_candidates(shared, records, parts, percent), "candidates")
     listed = candidates.select("size", F.explode("prefix").alias("key"))
     lengths = listed.groupBy("key").agg(F.count("*").alias("length"))
     sizes = listed.filter(F.col("size") <= 1000).join(lengths, "key").groupBy("size").agg(F.avg("length").alias("listed"))
