@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm import byte_bpe, languages, mixing, quality_rules, shingle_join
+from leadtime.llm import byte_bpe, languages, mixing, neighbours, quality_classifier, quality_rules, shingle_join, url_filter, warc
+from leadtime.session import run_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +57,49 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents share at least 80% of their five-word shingles, as connected groups."""
     return shingle_join.join_similar(read_table(spark, sf_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.search_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: its record, payload size and digest."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    files = warc.write_archives(warc.mark_revisits(pages), run_folder(spark, "warc"))
+    whole = warc.read_archives(files).filter("is_last")
+    revisit = F.col("record_type") == "revisit"
+    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return whole.select(
+        number("record_id").alias("page_id"),
+        F.when(revisit, F.col("payload_bytes")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
+        F.when(revisit, F.col("payload_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+
+
+# Sites under these hosts and paths are allowed or blocked whatever their text.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its likeness to ruled URLs."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def classify_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labels."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    weights = quality_classifier.learn_quality(documents, read_table(spark, sf_dir, "labels").filter(~in_fold(3, 1)))
+    scored = quality_classifier.score_quality(documents, weights)
+    return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
