@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm import byte_bpe, languages, mixing, neighbours, quality_classifier, quality_rules, shingle_join, url_filter, warc
+from leadtime.llm import byte_bpe, languages, lm_scoring, mixing, neighbours, quality_classifier, quality_rules, shingle_join, url_filter, warc
 from leadtime.session import run_folder
 
 
@@ -103,3 +103,10 @@ def classify_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     weights = quality_classifier.learn_quality(documents, read_table(spark, sf_dir, "labels").filter(~in_fold(3, 1)))
     scored = quality_classifier.score_quality(documents, weights)
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
+
+
+def score_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely a recurrent and a unigram model find every document, learned from six sevenths of them."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = lm_scoring.score_documents(documents, documents.filter(~in_fold(7, 2)))
+    return scored.select("doc_id", in_fold(7, 2).alias("held_out"), *scored.columns[1:])
