@@ -15,7 +15,7 @@ import numpy as np
 # Bytes hashed at a time; longer texts are cut between two words.
 BLOCK = 1 << 20
 # Text handled at a time by callers that hold several arrays per word.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -27,7 +27,6 @@ KNOWN_WORDS = 1 << 17
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_WORDS = 600_000
 PART_WORDS = 2_000_000
-TEXT_BYTES = 32 << 20
 RARE = 1  # the model's id of all words outside its vocabulary
 
 
@@ -119,28 +118,33 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     rare_total = np.log10(float(rare + totals["distinct"] - len(modelled) + 1))
     parts = max(16, -(-int(totals["n"]) // (8 * PART_WORDS)))
     sent = spark.sparkContext.broadcast((lexicon, model))
+    columns = "row long, doc_id long, words long, known long, logs double, rare double, rare_logs double, model double, open binary"
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon, model = sent.value
         for batch in batches:
-            texts = batch["text"].tolist()
-            for part in text_slices(texts, TEXT_BYTES):
+            texts, rows, read = batch["text"].tolist(), [], []
+            for part in text_slices(texts):
                 words, offsets = word_hashes(texts[part], lower=True)
                 ids, n = lexicon.look_up(words.view(np.int64))
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
                 logs = np.where(n >= 0, np.log10(np.maximum(n, 0) + 1.0), 0)
                 add = lambda values: np.bincount(owner, weights=values, minlength=len(offsets) - 1)
                 open_words, ends = words[n < 0].view(np.int64), np.searchsorted(owner[n < 0], np.arange(len(offsets)))
-                yield pd.DataFrame({
-                    "row": batch["row"].iloc[part].to_numpy(), "doc_id": batch["doc_id"].iloc[part].to_numpy(),
+                read.append(_with_ends(ids.astype(np.uint16), offsets)[0])
+                rows.append(pd.DataFrame({
                     "words": np.diff(offsets), "known": add(n > 0).astype(np.int64), "logs": add(logs),
                     "rare": add(ids == RARE), "rare_logs": add(np.where(ids == RARE, logs, 0)),
-                    "model": model.log_likelihoods(*_with_ends(ids, offsets)) / np.log(10),
                     "open": [open_words[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])],
-                })
+                }))
+            if rows:  # long and short texts are best read side by side, so the model takes the whole batch
+                found = pd.concat(rows, ignore_index=True)
+                offsets = np.concatenate([[0], np.cumsum(found["words"] + 1)])
+                logs = model.log_likelihoods(np.concatenate(read), offsets) / np.log(10)
+                found = found.assign(row=batch["row"].to_numpy(), doc_id=batch["doc_id"].to_numpy(), model=logs)
+                yield found[[c.split()[0] for c in columns.split(", ")]]
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
-    columns = "row long, doc_id long, words long, known long, logs double, rare double, rare_logs double, model double, open binary"
     rows.mapInPandas(score, columns).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     extra = _open_words(scores, counts, parts).withColumnRenamed("row", "_row")

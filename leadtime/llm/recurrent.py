@@ -18,6 +18,7 @@ STREAMS = 64
 WINDOW = 24
 EPOCHS = 4
 RATE = 0.01
+BLOCK = 1 << 15
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -91,11 +92,12 @@ class RecurrentModel:
                 gradient["word_bias"][first:last] += wrong.sum(axis=0)
         return found, back
 
-    def log_likelihoods(self, ids: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    def log_likelihoods(self, ids: np.ndarray, offsets: np.ndarray, block: int = BLOCK) -> np.ndarray:
         """The log-likelihood of every text ``ids[offsets[i]:offsets[i + 1]]``, each ending in ``END``.
 
-        Texts are read side by side, longest first. Their states carry over from
-        window to window, so a text counts as a whole whatever its length.
+        Texts are read side by side, longest first. Outputs are worked out for about
+        ``block`` words at a time, but the states carry over, so a text counts as
+        a whole whatever its length.
         """
         lengths = np.diff(offsets)
         order = np.argsort(-lengths, kind="stable")
@@ -103,7 +105,7 @@ class RecurrentModel:
         total = np.zeros(len(lengths))
         state = np.zeros((len(lengths), self.weights["state"].shape[0]), np.float32)
         last = np.full(len(lengths), END)
-        states, targets, owners = [], [], []
+        states, targets, owners, held = [], [], [], 0
         for at in range(int(lengths.max(initial=0))):
             n = int(np.searchsorted(falling, -at))  # texts with a word at this place
             state = state[:n]
@@ -112,11 +114,12 @@ class RecurrentModel:
             states.append(state)
             targets.append(last)
             owners.append(n)
-            if sum(owners) >= window * len(lengths) or at + 1 == -falling[0]:
+            held += n
+            if held >= block or at + 1 == -falling[0]:
                 found, _ = self.outputs(np.concatenate(states), np.concatenate(targets))
                 place = np.concatenate([np.arange(n) for n in owners])
                 total[: owners[0]] += np.bincount(place, weights=found, minlength=owners[0])
-                states, targets, owners = [], [], []
+                states, targets, owners, held = [], [], [], 0
         back = np.empty_like(total)
         back[order] = total
         return back
