@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.operators.dataset import MODEL_INPUTS, TARGET
@@ -121,6 +121,95 @@ def estimated_date_r2(sided: DataFrame) -> DataFrame:
     return r_squared(validation, TARGET, "label_estimated_delivery_duration")
 
 
+def input_importance(model: PipelineModel, predictions: DataFrame, seed: int = 42, group_rows: int = 100_000) -> DataFrame:
+    """How much R squared each input carries: the loss when its values are shuffled.
+
+    ``predictions`` comes from :func:`predictions_table`. Validation orders are
+    dealt at random into groups of about ``group_rows``, put in random order, and
+    each takes the input's value from the next one, the last from the first. All values
+    stay in use, and no task sorts more than a group. The drop sums the
+    difference of squared errors, so an input with one value gives exactly 0.
+    """
+    validation = predictions.filter("is_validation")
+    groups = max(1, validation.count() // group_rows)
+    place = F.xxhash64(F.lit(seed), "order_id")
+    dealt = Window.partitionBy("_group").orderBy("_place", "order_id")
+    whole = dealt.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inputs = F.struct(*MODEL_INPUTS)
+    mixed = (
+        validation.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed + 1), "order_id"), F.lit(groups)))
+        .withColumn("_place", place)
+        .withColumn("_next", F.coalesce(F.lead(inputs).over(dealt), F.first(inputs).over(whole)))
+        .withColumn("input_name", F.explode(F.array(*map(F.lit, MODEL_INPUTS))))
+    )
+    swapped = [F.when(F.col("input_name") == c, F.col(f"_next.{c}")).otherwise(F.col(c)).alias(c) for c in MODEL_INPUTS]
+    scored = score(model, mixed.select("input_name", *swapped, TARGET, F.col("predictions").alias("_before")))
+    before, after = F.col(TARGET) - F.col("_before"), F.col(TARGET) - F.col("predictions")
+    losses = scored.groupBy("input_name").agg(
+        F.sum(after * after - before * before).alias("more"),
+        (F.var_pop(TARGET) * F.count(TARGET)).alias("sst"),
+    )
+    r2 = F.lit(evaluate_r2(predictions).first()["r2"]).cast("double")
+    drop = F.when(F.col("sst") > 0, F.col("more") / F.col("sst"))
+    names = predictions.sparkSession.createDataFrame([(c,) for c in MODEL_INPUTS], "input_name string")
+    return names.join(losses, "input_name", "left").select(
+        "input_name", r2.alias("validation_r2"), (r2 - drop).alias("shuffled_r2"), drop.alias("r2_drop")
+    )
+
+
+def quarterly_backtest(training: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """For each quarter of purchase, the R squared of a forest fitted on earlier deliveries only.
+
+    A quarter's forest learns from orders purchased and delivered before its
+    first day, and is compared with the shop's own estimates. Quarters without
+    such orders have no row. One forest is fitted after the other, each across
+    all executors; only the list of quarters and their figures reach the driver.
+    """
+    quarter = F.to_date(F.date_trunc("quarter", "order_purchase_timestamp"))
+    seconds = F.round(F.col(TARGET) * 3600).cast("decimal(18, 6)")
+    delivered = F.col("order_purchase_timestamp") + F.make_dt_interval(secs=seconds)
+    dated = training.withColumn("_quarter", quarter).withColumn("_delivered", delivered)
+    rows = []
+    for (start,) in sorted(dated.select("_quarter").distinct().collect()):
+        midnight = F.lit(start).cast("timestamp_ntz")
+        known = dated.filter((F.col("order_purchase_timestamp") < midnight) & (F.col("_delivered") < midnight))
+        if not (known_orders := known.count()):
+            continue
+        scored = score(forest_pipeline(settings).fit(known), dated.filter(F.col("_quarter") == F.lit(start)))
+        forest = r_squared(scored, TARGET, "predictions").first()
+        estimate = r_squared(scored, TARGET, "label_estimated_delivery_duration").first()
+        rows.append((start, known_orders, forest["validation_rows"], forest["r2"], estimate["r2"]))
+    columns = "quarter_start date, training_orders long, scored_orders long, forest_r2 double, estimate_r2 double"
+    return training.sparkSession.createDataFrame(rows, columns)
+
+
+NOT_UNDER_WAY = ("delivered", "canceled", "unavailable")
+
+
+def open_order_forecast(model: PipelineModel, purchases: DataFrame, features: DataFrame) -> DataFrame:
+    """When each order under way should arrive, and whether that is after its promised date.
+
+    Orders lacking a feature row or one of the seven inputs have no forecast.
+    """
+    under_way = purchases.filter(
+        F.col("order_delivered_customer_date").isNull()
+        & ~F.coalesce(F.col("order_status").isin(*NOT_UNDER_WAY), F.lit(False))
+    ).select("order_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date")
+    complete = features.filter(F.col("order_delivered_customer_date").isNull()).dropna(subset=MODEL_INPUTS)
+    scored = score(model, complete.select("order_id", *MODEL_INPUTS)).select(
+        "order_id", F.col("predictions").alias("predicted_hours")
+    )
+    seconds = F.round(F.col("predicted_hours") * 3600).cast("decimal(18, 6)")
+    arrival = F.col("order_purchase_timestamp") + F.make_dt_interval(secs=seconds)
+    return (
+        under_way.join(scored, "order_id", "left")
+        .withColumn("predicted_arrival", arrival)
+        .withColumn(
+            "expected_late", F.to_date("predicted_arrival") > F.to_date("order_estimated_delivery_date")
+        )
+    )
+
+
 def round_trip(before: PipelineModel, after: PipelineModel, training: DataFrame) -> DataFrame:
     """Predictions of a model and of its saved-and-loaded copy, side by side.
 

@@ -31,6 +31,10 @@ class DeliveryData:
     def purchases(self) -> DataFrame:
         return ingest.clean_purchases(self.raw("purchases"))
 
+    @cached_property
+    def revisions(self) -> DataFrame:
+        return ingest.clean_revisions(self.raw("purchase_revisions"))
+
     @cached_property
     def order_lines(self) -> DataFrame:
         return ingest.clean_order_lines(self.raw("order_lines"))

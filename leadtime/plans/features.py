@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtime.operators import dataset, holidays, labels, orders
+from leadtime.operators import dataset, distances, holidays, labels, orders
 from leadtime.operators.holidays import WindowCounts
 from leadtime.plans.data import DeliveryData
 from leadtime.session import run_folder
@@ -20,7 +20,7 @@ from leadtime.sources.ingest import (
     CLEAN_PURCHASES_SQL,
     with_ctes,
 )
-from leadtime.sources.sinks import write_and_reload, write_table
+from leadtime.sources.sinks import export_csv, write_and_reload, write_table
 
 
 def payment_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,6 +160,23 @@ def delivery_feature_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_feature_table(spark, source_dir, run_folder(spark, "features"))
 
 
+def feature_table_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table written as headered CSV, as read back from the files."""
+    out = run_folder(spark, "feature_export")
+    return export_csv(spark, build_feature_table(spark, source_dir, out), f"{out}/csv")
+
+
+def customer_seller_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, how far its lines travel from seller to customer."""
+    d = DeliveryData(spark, source_dir)
+    locations = write_and_reload(
+        spark, distances.prefix_locations(d.geolocation), run_folder(spark, "prefix_locations")
+    )
+    return distances.customer_seller_distance(
+        d.purchases, d.order_lines, d.buyers, d.merchants, locations
+    )
+
+
 def feature_table_payment_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature rows per payment with the fan-out weight."""
     d = DeliveryData(spark, source_dir)
@@ -441,3 +458,24 @@ TRAINING_TABLE_SQL = with_ctes(*FEATURE_TABLE_CTES, TRAINING_CTE) + "SELECT * FR
 TRAIN_VALIDATION_SPLIT_SQL = (
     with_ctes(*FEATURE_TABLE_CTES, TRAINING_CTE, SPLIT_CTE) + "SELECT * FROM split"
 )
+
+CUSTOMER_SELLER_DISTANCE_SQL = with_ctes(CLEAN_PURCHASES_SQL, CLEAN_ORDER_LINES_SQL) + """, places AS (
+  SELECT prefix, median(lat) AS lat, median(lng) AS lng FROM (
+    SELECT DISTINCT geolocation_zip_code_prefix AS prefix, geolocation_lat AS lat, geolocation_lng AS lng
+    FROM geolocation WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
+  ) GROUP BY prefix
+),
+trips AS (
+  SELECT l.order_id, l.seller_id, 2 * 6371 * asin(sqrt(least(1,
+    pow(sin(radians(s.lat - c.lat) / 2), 2)
+    + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lng - c.lng) / 2), 2)))) AS km
+  FROM clean_lines l
+  JOIN clean_purchases p ON l.order_id = p.order_id
+  JOIN buyers b ON p.customer_id = b.customer_id
+  JOIN places c ON b.customer_zip_code_prefix = c.prefix
+  JOIN merchants m ON l.seller_id = m.seller_id
+  JOIN places s ON m.seller_zip_code_prefix = s.prefix
+)
+SELECT p.order_id, count(t.km) AS located_lines, avg(t.km) AS mean_distance_km, max(t.km) AS max_distance_km
+FROM clean_purchases p LEFT JOIN trips t ON p.order_id = t.order_id
+GROUP BY p.order_id"""

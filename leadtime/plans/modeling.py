@@ -23,9 +23,10 @@ from leadtime.plans.features import (
     TRAINING_CTE,
     build_feature_table,
 )
+from leadtime.plans.data import DeliveryData
 from leadtime.session import run_folder
 from leadtime.sources.ingest import with_ctes
-from leadtime.sources.sinks import write_and_reload, write_table
+from leadtime.sources.sinks import export_csv, write_and_reload, write_table
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,37 @@ def score_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_reload(spark, scored, f"{run.predictions}_rescored")
 
 
+def prediction_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scored order written as headered CSV for the dashboard, as read back from the files."""
+    run = _trained(spark, source_dir)
+    scored = model.score(PipelineModel.load(run.model), load_training(spark, run))
+    return export_csv(spark, scored, f"{run.predictions}_csv")
+
+
+def input_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the forest's hold-out R squared depends on each input."""
+    run = _trained(spark, source_dir)
+    return model.input_importance(PipelineModel.load(run.model), spark.read.parquet(run.predictions))
+
+
+def quarterly_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The backtest job: a forest for each quarter against the shop's own estimates."""
+    out = run_folder(spark, "backtest")
+    training = dataset.training_table(build_feature_table(spark, source_dir, out))
+    return model.quarterly_backtest(write_and_reload(spark, training, f"{out}/training"))
+
+
+def open_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast job: arrival times of all orders under way, from the saved forest."""
+    run = _trained(spark, source_dir)
+    forecast = model.open_order_forecast(
+        PipelineModel.load(run.model),
+        DeliveryData(spark, source_dir).purchases,
+        spark.read.parquet(f"{run.features}/features"),
+    )
+    return write_and_reload(spark, forecast, f"{run.predictions}_open")
+
+
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions before and after saving and reloading the forest."""
     out = run_folder(spark, "round_trip")

@@ -68,6 +68,17 @@ def quarantine_purchases(raw: DataFrame) -> DataFrame:
     return raw.filter(bad).withColumn("reason", F.lit("unparseable order_purchase_timestamp"))
 
 
+def clean_revisions(raw: DataFrame) -> DataFrame:
+    """Later states of orders, one row per revision, cleaned like purchases."""
+    typed = raw.select(
+        "order_id",
+        "revision_id",
+        _trimmed_lower("order_status").alias("order_status"),
+        *[strict_timestamp(c).alias(c) for c in PURCHASE_TIMES[-2:]],
+    )
+    return typed.repartition("order_id").distinct()
+
+
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """Distinct typed order lines, hash partitioned by ``order_id``.
 

@@ -28,6 +28,14 @@ S, L, D = StringType(), LongType(), DoubleType()
 TS = TimestampNTZType()
 
 RAW = {
+    "purchase_revisions": _schema(
+        ("revision_id", L),
+        ("order_id", S),
+        ("revised_at", S),
+        ("order_status", S),
+        ("order_delivered_customer_date", S),
+        ("order_estimated_delivery_date", S),
+    ),
     "purchases": _schema(
         ("order_id", S),
         ("customer_id", S),

@@ -35,3 +35,29 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+# Quotes are doubled, so backslashes stay; only an unquoted empty field is null.
+LOSSLESS_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+# Stands for a null while parsing. Spark's default is the empty string, which would make both null.
+NULL_WHEN_READ = "\0"
+# Text may hold line breaks, so a file is read by one task; this bounds its size.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
+def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as headered CSV, replacing earlier files, and return what the files hold.
+
+    Nulls, empty strings, white space, quotes and line breaks in text and all
+    digits of doubles survive. Timestamps are kept to the second.
+    """
+    writer = df.write.mode("overwrite").options(**LOSSLESS_CSV)
+    writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
+    return spark.read.schema(df.schema).options(**LOSSLESS_CSV, multiLine=True, nullValue=NULL_WHEN_READ).csv(path)

@@ -21,6 +21,7 @@ RAW_TABLES = (
     "holidays",
     "states",
     "city_population",
+    "purchase_revisions",
 )
 
 

@@ -31,6 +31,8 @@ CASES = {
         f.feature_table_payment_grain,
         f.FEATURE_TABLE_PAYMENT_GRAIN_SQL,
     ),
+    "feature_table_csv_export": (f.feature_table_csv_export, f.DELIVERY_FEATURE_BUILD_SQL),
+    "customer_seller_distance": (f.customer_seller_distance, f.CUSTOMER_SELLER_DISTANCE_SQL),
     "training_table": (f.training_table, f.TRAINING_TABLE_SQL),
     "train_validation_split": (f.train_validation_split, f.TRAIN_VALIDATION_SPLIT_SQL),
 }

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from leadtime.operators import dataset, model, reports
 from leadtime.operators.dataset import MODEL_INPUTS, TARGET
 from leadtime.plans import modeling
+from leadtime.plans.data import DeliveryData
+from leadtime.sources.sinks import export_csv
 
 PREDICTION_COLUMNS = [
     ("order_id", "string"),
@@ -185,3 +187,60 @@ def test_r_squared_edges(spark):
 
 def test_model_inputs_are_in_fixed_order():
     assert MODEL_INPUTS == [c for c, _ in PREDICTION_COLUMNS[1:8]]
+
+
+def test_input_importance(spark, run):
+    """A target made of one input depends on that one; an input with one value carries nothing."""
+    columns = [F.lit(1.0).alias("feat_total_payment_value")]
+    columns += [(F.pmod(F.xxhash64("id", F.lit(c)), F.lit(9))).alias(c) for c in MODEL_INPUTS[1:]]
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("order_id"), *columns)
+    sided = dataset.with_side(rows.withColumn(TARGET, 48.0 + 6 * F.col("feat_num_items_per_order")))
+    fitted = model.fit_forest(sided, model.ForestSettings(num_trees=5))
+    predictions = model.predictions_table(fitted, sided)
+    found = {r.input_name: r for r in model.input_importance(fitted, predictions, group_rows=100).collect()}
+    assert set(found) == set(MODEL_INPUTS)
+    assert max(found, key=lambda c: found[c].r2_drop) == "feat_num_items_per_order"
+    assert found["feat_total_payment_value"].r2_drop == 0
+    none = model.input_importance(fitted, predictions.filter("NOT is_validation")).collect()
+    assert len(none) == 7 and all(r.validation_r2 is None and r.r2_drop is None for r in none)
+
+
+def test_open_order_forecast(spark, sf_dir, run, training):
+    purchases = DeliveryData(spark, sf_dir).purchases
+    features = spark.read.parquet(f"{run.features}/features")
+    found = model.open_order_forecast(PipelineModel.load(run.model), purchases, features).toPandas()
+    own = purchases.toPandas()
+    open_orders = own[own["order_delivered_customer_date"].isna() & ~own["order_status"].isin(model.NOT_UNDER_WAY)]
+    assert sorted(found["order_id"]) == sorted(open_orders["order_id"])
+    complete = set(features.dropna(subset=MODEL_INPUTS).toPandas()["order_id"])
+    assert (found["predicted_hours"].notna() == found["order_id"].isin(complete)).all()
+    known = found.dropna(subset=["predicted_hours", "order_estimated_delivery_date"])
+    apart = known["predicted_arrival"] - known["order_purchase_timestamp"]
+    assert len(known) and ((apart.dt.total_seconds() / 3600 - known["predicted_hours"]).abs() < 1 / 3600).all()
+    late = known["predicted_arrival"].dt.date > known["order_estimated_delivery_date"].dt.date
+    assert (known["expected_late"].astype(bool) == late).all()
+
+
+def test_backtest_learns_from_earlier_deliveries_only(spark, training):
+    small = model.ForestSettings(num_trees=3, max_depth=4)
+    early = training.filter("order_purchase_timestamp < '2021-10-01'")
+    found = model.quarterly_backtest(early, small).toPandas()
+    own = early.toPandas()
+    bought = own["order_purchase_timestamp"]
+    arrived = bought + pd.to_timedelta((own[TARGET] * 3600).round(), unit="s")
+    assert [str(q) for q in found["quarter_start"]] == ["2021-04-01", "2021-07-01"]
+    for row in found.itertuples():
+        start = pd.Timestamp(row.quarter_start)
+        assert row.training_orders == ((bought < start) & (arrived < start)).sum()
+        scored = own[(bought >= start) & (bought < start + pd.DateOffset(months=3))]
+        label = scored[TARGET]
+        error = ((label - scored["label_estimated_delivery_duration"]) ** 2).sum()
+        assert row.scored_orders == len(scored)
+        assert row.estimate_r2 == pytest.approx(1 - error / ((label - label.mean()) ** 2).sum())
+
+
+def test_exported_predictions_equal_the_scored_orders(spark, run, training):
+    scored = model.score(PipelineModel.load(run.model), training)
+    found = export_csv(spark, scored, tempfile.mkdtemp(prefix="predictions-"))
+    assert found.columns == [*training.columns, "predictions"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, scored.collect()))

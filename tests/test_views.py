@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from leadtime.plans.data import DeliveryData
-from leadtime.plans.features import CUSTOMER_HOLIDAY_IMPACT_SQL, customer_holiday_impact
-from leadtime.plans.sql import sql_holiday_match
+from leadtime.plans.features import CUSTOMER_HOLIDAY_IMPACT_SQL, SELLER_HOLIDAY_IMPACT_SQL, customer_holiday_impact
+from leadtime.plans.sql import sql_holiday_match, sql_seller_holiday_match
 from tests.compare import assert_same_rows, rows_of
 
 # Customer holiday matches per order, by scope, as SQL over the views.
@@ -55,3 +55,8 @@ def test_sql_holiday_match_query(spark, sf_dir, duck):
 
 def test_sql_holiday_match_query_on_odd_rows(spark, odd_dir, duck_odd):
     assert_same_rows(sql_holiday_match(spark, odd_dir), duck_odd, CUSTOMER_HOLIDAY_IMPACT_SQL)
+
+
+def test_sql_seller_holiday_match(spark, sf_dir, odd_dir, duck, duck_odd):
+    assert_same_rows(sql_seller_holiday_match(spark, sf_dir), duck, SELLER_HOLIDAY_IMPACT_SQL)
+    assert_same_rows(sql_seller_holiday_match(spark, odd_dir), duck_odd, SELLER_HOLIDAY_IMPACT_SQL)
