@@ -21,8 +21,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the plain rules or read unlike trusted ones."""
     trusted = quality_rules.trusted_ids(read_table(spark, sf_dir, "labels"))
-    judged = quality_rules.apply_quality_rules(docs, quality_rules.learn_ratios(docs, trusted))
-    return judged.filter("kept").select(*docs.columns)
+    return quality_rules.of_good_quality(docs, quality_rules.learn_ratios(docs, trusted))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

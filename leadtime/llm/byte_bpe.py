@@ -63,8 +63,10 @@ def stitch(chunks: list[tuple[str, list[int], list[int]]], overlap: int) -> Iter
     """Cut overlapping chunks into pieces that begin and end at true pre-token boundaries.
 
     Each chunk comes with the boundaries in its first and last ``overlap``
-    characters. Where an overlap has no common boundary, as inside a very long
-    word, both chunks are joined and pre-tokenised again.
+    characters. The character before a cut is not white space, since how a run of
+    white space splits depends on what follows it. Where an overlap has no such
+    common boundary, as inside a very long word, both chunks are joined and
+    pre-tokenised again.
     """
     held, tail = "", []
     for at, (text, head, own_tail) in enumerate(chunks):
@@ -72,7 +74,7 @@ def stitch(chunks: list[tuple[str, list[int], list[int]]], overlap: int) -> Iter
             held, tail = text, own_tail
             continue
         seam = len(held) - overlap
-        common = sorted({x - seam for x in tail if x >= seam} & set(head))
+        common = sorted(x for x in {x - seam for x in tail if x >= seam} & set(head) if not held[seam + x - 1].isspace())
         if common:
             yield held[: seam + common[0]]
             held, tail = text[common[0] :], [x - common[0] for x in own_tail]
@@ -104,7 +106,9 @@ def encode_texts(
     long rows by their number.
     """
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
+    # Ids pass through pandas as text: a null would turn whole numbers into floats.
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    id_type = texts.schema["doc_id"].dataType
 
     def coded(pieces: Iterator[str]) -> tuple[bytes, bytes | None]:
         ids = _pack(_encoding(sent.value), pieces)
@@ -139,11 +143,11 @@ def encode_texts(
     short = texts.filter(F.length("text") <= chunk).select("doc_id", encode("text").alias("coded"))
     long = texts.filter(F.length("text") > chunk).withColumn("digest", F.sha2("text", 256))
     long = long.groupBy("doc_id", "digest").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-    columns = "doc_id long, copies long, digest string, no long, text string"
-    chunks = long.select("doc_id", "copies", "digest", "text").mapInPandas(cut, columns).repartition("doc_id", "digest", "no")
+    columns = "doc_id string, copies long, digest string, no long, text string"
+    chunks = long.select(F.col("doc_id").cast("string"), "copies", "digest", "text").mapInPandas(cut, columns).repartition("doc_id", "digest", "no")
     pieces = chunks.mapInPandas(pretokenise, f"{columns}, head array<long>, tail array<long>")
-    joined = pieces.groupBy("doc_id", "digest").applyInPandas(join, "doc_id long, copies long, token_ids binary, decoded binary")
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    joined = pieces.groupBy("doc_id", "digest").applyInPandas(join, "doc_id string, copies long, token_ids binary, decoded binary")
+    repeated = joined.withColumns({"doc_id": F.col("doc_id").cast(id_type), "_copy": F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))})
     columns = ["doc_id", "token_ids", *["decoded"] * decode]
     return short.select("doc_id", "coded.*").select(columns).unionByName(repeated.select(columns))
 

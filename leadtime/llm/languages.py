@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.llm.sampling import bounded_sample
@@ -124,12 +124,8 @@ def learn_profiles(
     return LanguageProfiles(languages, grams, ranks, size)
 
 
-def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``; columns of those names are replaced.
-
-    Null texts and texts without a letter get ``und`` and a score of 0. Equal
-    distances go to the language that sorts first.
-    """
+def _language(documents: DataFrame, profiles: LanguageProfiles) -> Column:
+    """A struct of ``lang_pred`` and ``score`` for the text of each row."""
     sent = documents.sparkSession.sparkContext.broadcast(profiles)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -137,15 +133,22 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
         found = [sent.value.identify(t) for t in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    kept = [c for c in documents.columns if c.lower() not in ("lang_pred", "score")]
-    named = documents.select(*(F.col(f"`{c}`") for c in kept), identify("text").alias("_language"))
-    return named.select(*(F.col(f"`{c}`") for c in kept), "_language.lang_pred", "_language.score")
+    return identify("text")
+
+
+def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """``documents`` with ``lang_pred`` and ``score``; columns of those names are replaced.
+
+    Null texts and texts without a letter get ``und`` and a score of 0. Equal
+    distances go to the language that sorts first.
+    """
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("lang_pred", "score")]
+    named = documents.select(*kept, _language(documents, profiles).alias("_language"))
+    return named.select(*kept, "_language.lang_pred", "_language.score")
 
 
 def in_a_known_language(documents: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``documents`` whose text has letters and fits one of the profiles."""
-    found = identify_languages(documents, profiles)
-    at = F.col("score") >= min_score
-    if {"lang_pred", "score"} & {c.lower() for c in documents.columns}:
-        raise ValueError("rename the columns lang_pred and score first")
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & at).select(*documents.columns)
+    """The rows of ``documents`` whose text has letters and fits one of the profiles, all columns unchanged."""
+    found = documents.withColumn("_language", _language(documents, profiles))
+    fits = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= min_score)
+    return found.filter(fits).drop("_language")

@@ -118,7 +118,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     rare_total = np.log10(float(rare + totals["distinct"] - len(modelled) + 1))
     parts = max(16, -(-int(totals["n"]) // (8 * PART_WORDS)))
     sent = spark.sparkContext.broadcast((lexicon, model))
-    columns = "row long, doc_id long, words long, known long, logs double, rare double, rare_logs double, model double, open binary"
+    columns = "row long, doc_id string, words long, known long, logs double, rare double, rare_logs double, model double, open binary"
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon, model = sent.value
@@ -144,14 +144,15 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                 found = found.assign(row=batch["row"].to_numpy(), doc_id=batch["doc_id"].to_numpy(), model=logs)
                 yield found[[c.split()[0] for c in columns.split(", ")]]
 
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
+    # Ids pass through pandas as text: a null would turn whole numbers into floats.
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text"))
     rows.mapInPandas(score, columns).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     extra = _open_words(scores, counts, parts).withColumnRenamed("row", "_row")
     joined = scores.join(extra, scores["row"] == extra["_row"], "left").fillna(0, ["more_known", "more_logs"])
     tokens, end_log = F.col("words") + 1, float(np.log10(texts + 1))
     return joined.select(
-        "doc_id",
+        F.col("doc_id").cast(documents.schema["doc_id"].dataType),
         tokens.alias("n_tokens"),
         (F.col("known") + F.col("more_known") + int(texts > 0)).cast("long").alias("n_known"),
         F.lit(int(all_tokens)).cast("long").alias("train_tokens"),

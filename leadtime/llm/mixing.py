@@ -134,4 +134,4 @@ def mixed_documents(
         "_copies", F.when(size > 0, copies).otherwise(0)
     )
     repeated = chosen.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*documents.columns)
+    return repeated.drop("_name", "_last", "_epochs", "_copies", "_copy")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.hashing import ngram_hashes, text_slices, word_hashes
@@ -100,14 +100,8 @@ def _measure(texts: list[bytes | None]) -> pd.DataFrame:
     return out.assign(n_repeat_words=repeated[offsets[1:]] - repeated[offsets[:-1]])
 
 
-def apply_quality_rules(documents: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
-    """``documents`` with their measures, ``ratio``, ``base_failed`` and ``kept``.
-
-    ``n_repeat_words`` counts the words inside three-word windows that occur
-    twice or more in the text. A document fails the plain rules with under 50
-    words or if over half of them repeat. A null or empty text has no words
-    and fails. Columns of the same names are replaced.
-    """
+def _measures(documents: DataFrame, ratios: np.ndarray) -> Column:
+    """A struct of the measures and the mean ratio of each row's text."""
     sent = documents.sparkSession.sparkContext.broadcast(ratios)
 
     @F.pandas_udf(f"{MEASURES}, ratio double")
@@ -120,12 +114,32 @@ def apply_quality_rules(documents: DataFrame, ratios: np.ndarray, min_ratio: flo
             out.append(_measure(own).assign(ratio=total / np.maximum(n, 1)))
         return pd.concat(out, ignore_index=True) if out else _measure([]).assign(ratio=0.0)
 
+    return measure(F.col("text").cast("binary"))
+
+
+def _fails_plain_rules(measures: str) -> Column:
+    words, repeated = F.col(f"{measures}.n_words"), F.col(f"{measures}.n_repeat_words")
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+
+
+def apply_quality_rules(documents: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """``documents`` with their measures, ``ratio``, ``base_failed`` and ``kept``.
+
+    ``n_repeat_words`` counts the words inside three-word windows that occur
+    twice or more in the text. A document fails the plain rules with under 50
+    words or if over half of them repeat. A null or empty text has no words
+    and fails. Columns of the same names are replaced.
+    """
     names = [x.split()[0] for x in MEASURES.split(", ")] + ["ratio"]
     kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in (*names, "base_failed", "kept")]
-    measured = documents.select(*kept, measure(F.col("text").cast("binary")).alias("_measures"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (
-        measured.select(*kept, *(F.col(f"_measures.{n}") for n in names))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio))
-    )
+    measured = documents.select(*kept, _measures(documents, ratios).alias("_measures"))
+    failed = _fails_plain_rules("_measures")
+    passed = ~failed & (F.col("_measures.ratio") >= min_ratio)
+    return measured.select(*kept, *(F.col(f"_measures.{n}") for n in names), failed.alias("base_failed"), passed.alias("kept"))
+
+
+def of_good_quality(documents: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """The rows of ``documents`` that pass the rules, all columns unchanged."""
+    measured = documents.withColumn("_measures", _measures(documents, ratios))
+    passed = ~_fails_plain_rules("_measures") & (F.col("_measures.ratio") >= min_ratio)
+    return measured.filter(passed).drop("_measures")

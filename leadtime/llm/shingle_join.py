@@ -139,8 +139,10 @@ def _read_records(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 record = pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "size": sizes})
                 yield record.assign(set=pd.array(sets, "Int64"), frequent=held).assign(set=lambda x: x["set"].where(x["size"] > 0))
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(read, "doc_id long, size long, set long, frequent binary")
+    # Ids pass through pandas as text: a null would turn whole numbers into floats.
+    texts = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text"))
+    found = texts.mapInPandas(read, "doc_id string, size long, set long, frequent binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _index(documents: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
@@ -376,8 +378,15 @@ def _per_document(records: DataFrame, groups: DataFrame, links: DataFrame) -> Da
 
 
 def one_of_each_group(documents: DataFrame, joined: DataFrame) -> DataFrame:
-    """``documents`` without those linked, directly or not, to one with a smaller id."""
+    """``documents`` without those linked, directly or not, to one with a smaller id.
+
+    An id names one document, so of wholly equal rows one stays. Rows without
+    an id can't be told apart and all stay.
+    """
     folder = run_folder(documents.sparkSession, "repeats")
-    joined.filter("doc_id != component_id").select("doc_id").distinct().write.parquet(folder)
-    repeats = broadcast_if_small(documents.sparkSession.read.parquet(folder))
-    return documents.join(repeats, "doc_id", "left_anti").select(*documents.columns)
+    ids = joined.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("linked"), F.count("*").alias("rows"))
+    ids.filter("doc_id IS NOT NULL AND (linked OR rows > 1)").select("doc_id", "linked").write.parquet(folder)
+    found = documents.sparkSession.read.parquet(folder).withColumnRenamed("doc_id", "_id")
+    only = lambda ids, how: documents.join(broadcast_if_small(ids), documents["doc_id"] == ids["_id"], how)
+    kept, twice = only(found.select("_id"), "left_anti"), found.filter("NOT linked").select("_id")
+    return kept if twice.isEmpty() else kept.union(only(twice, "left_semi").distinct())

@@ -50,7 +50,8 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """``pages`` with ``refers_to``: of equal payloads, the largest page id, for all others.
 
     Payloads under ``min_bytes`` never refer. Only digests travel to find the
-    repeated payloads; these are then looked up where pages are read.
+    repeated payloads; these are then looked up where pages are read. A column
+    of that name is replaced. Wholly equal rows with the largest id all are responses.
     """
     payload = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha1(payload).alias("_digest"), F.octet_length(payload).alias("_bytes"))
@@ -58,16 +59,16 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     repeated = broadcast_if_small(repeated.filter("_n > 1").select("_digest", "_latest"))
     marked = pages.withColumn("_digest", F.sha1(payload)).join(repeated, "_digest", "left")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("_latest")), F.col("_latest"))
-    return marked.select(*pages.columns, refers.alias("refers_to"))
+    return marked.withColumn("refers_to", refers).drop("_digest", "_latest")
 
 
-def _record(page_id: object, url: str | None, payload: bytes, refers_to: int | None, date: str) -> Iterator[bytes]:
+def _record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> Iterator[bytes]:
     """The pieces of one record: headers, the HTTP headers and the payload of a response."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Record-ID": f"<urn:page:{page_id or ''}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or ""),
         "WARC-Payload-Digest": f"sha1:{base32_sha1(hashlib.sha1(payload).digest())}",
@@ -98,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for row in batch.itertuples():
                 out = out or _open(path, "w")
                 member = zlib.compressobj(1, wbits=31)
-                for piece in _record(None if pd.isna(row.page_id) else int(row.page_id), row.url, row.html or b"", None if pd.isna(row.refers_to) else int(row.refers_to), date):
+                for piece in _record(row.page_id, row.url, row.html or b"", row.refers_to, date):
                     out.write(member.compress(piece))
                 out.write(member.flush())
                 n += 1
@@ -106,7 +107,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pd.DataFrame({"path": [path], "records": [n]})
 
-    rows = pages.select("page_id", "url", F.col("html").cast("binary").alias("html"), "refers_to")
+    # Ids pass through pandas as text: a null would turn whole numbers into floats.
+    rows = pages.select(F.col("page_id").cast("string"), "url", F.col("html").cast("binary").alias("html"), F.col("refers_to").cast("string"))
     rows.mapInPandas(write, "path string, records long").write.parquet(f"{folder}/files")
     return pages.sparkSession.read.parquet(f"{folder}/files")
 

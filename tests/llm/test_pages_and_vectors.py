@@ -55,6 +55,21 @@ def test_warc_round_trip_in_chunks(spark):
             assert own[-1].digest_so_far == own[-1].payload_digest
 
 
+def test_warc_keeps_large_ids_beside_null_columns(spark):
+    first = 2**60 + 1
+    rows = [(first, None, "a", "x"), (first + 1, "http://é/", "a", "x"), (first + 2, None, None, "x"), (None, None, "b", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, refers_to string").repartition(1)
+    files = warc.write_archives(warc.mark_revisits(pages), tempfile.mkdtemp(prefix="warc-"))
+    found = {r.record_id: (r.record_type, r.refers_to, r.target_uri) for r in warc.read_archives(files).collect()}
+    assert found == {
+        f"urn:page:{first}": ("revisit", f"urn:page:{first + 1}", None),
+        f"urn:page:{first + 1}": ("response", None, "http://é/"),
+        f"urn:page:{first + 2}": ("response", None, None),
+        "urn:page:": ("response", None, None),
+    }
+    assert warc.write_archives(warc.mark_revisits(pages.limit(0)), tempfile.mkdtemp(prefix="warc-")).count() == 0
+
+
 def test_neighbours_against_all_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.standard_normal(8).round(3).tolist() for i in range(300)}

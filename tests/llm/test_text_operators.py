@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -54,7 +55,7 @@ def test_languages(spark):
     found = {r.doc_id: r for r in languages.identify_languages(odd, profiles).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang, _ in rows)
     assert found[90].lang_pred == found[91].lang_pred == "und" and found[90].score == 0
-    kept = languages.in_a_known_language(odd.drop("score"), profiles)
+    kept = languages.in_a_known_language(odd, profiles)
     assert {r.doc_id for r in kept.collect()} == set(range(20))
 
 
@@ -130,6 +131,49 @@ def test_bpe_equals_the_whole_text_encoding(spark):
     assert Counter((r.doc_id, tuple(np.frombuffer(r.token_ids, "<u4").tolist()), bytes(r.decoded)) for r in coded) == expected
 
 
+def test_bpe_chunks_do_not_cut_white_space_runs():
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encode = byte_bpe._encoding(ranks).encode_ordinary
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        text = "".join(rng.choice(["\n\n", "  ", "\n", "word", " a", "'re", "12", "?!"], 200))
+        chunks = []
+        for at in range(0, len(text) - 16, 60 - 16):
+            starts = byte_bpe.boundaries(part := text[at : at + 60], 0, 60)
+            chunks.append((part, [x for x in starts if x < 16], [x for x in starts if x >= len(part) - 16]))
+        assert [i for piece in byte_bpe.stitch(chunks, 16) for i in encode(piece)] == encode(text)
+
+
+CLASHING = ["Score", "lang_pred", "n_words", "ratio", "kept", "size", "key", "taken", "component_id", "token_ids", "dotted.name"]
+
+
+def test_filters_and_mixes_leave_odd_rows_and_columns_unchanged(spark):
+    """Null and 60-bit ids, repeated rows, and extra columns named like the operators' own."""
+    first = 2**60 + 1
+    good = [(first + i, " ".join(made_up_words(i, 80)), "aa", "s") for i in range(12)]
+    rows = [*good, good[0], (None, " ".join(made_up_words(50, 80)), "aa", None), (first + 20, good[3][1], "aa", "s"), (None, None, None, None)]
+    columns = "doc_id long, text string, lang string, source string"
+    documents = spark.createDataFrame([(*r, *CLASHING) for r in rows], f"{columns}, {', '.join(f'`{c}` string' for c in CLASHING)}")
+    expected = Counter((*r, *CLASHING) for r in rows if r[1])
+    counted = lambda df: Counter(map(tuple, df.collect()))
+    trusted = documents.select("doc_id").filter("doc_id IS NOT NULL").distinct()
+    found = [
+        languages.in_a_known_language(documents, languages.learn_profiles(documents)),
+        quality_rules.of_good_quality(documents, quality_rules.learn_ratios(documents, trusted)),
+        mixing.mixed_documents(documents, weights=[1], share=1.0),
+    ]
+    for result in found:
+        assert result.columns == documents.columns and counted(result) == expected
+    joined = shingle_join.join_similar(documents)
+    assert Counter(r.doc_id for r in joined.collect()) == Counter(r[0] for r in rows)
+    single = shingle_join.one_of_each_group(documents, joined)
+    assert single.columns == documents.columns
+    assert counted(single) == Counter((*r, *CLASHING) for r in [*good, *(r for r in rows if r[0] is None)])
+    ranks = byte_bpe.read_ranks()
+    for result in (byte_bpe.encode_texts(documents, ranks, chunk=100, overlap=32), lm_scoring.score_documents(documents, documents)):
+        assert Counter(r.doc_id for r in result.collect()) == Counter(r[0] for r in rows)
+
+
 def test_classifier_separates_held_out_texts(spark):
     text = lambda i: " ".join(made_up_words(i, 60)) if i % 2 else "%% ".join(made_up_words(i, 60))
     documents = make(spark, [*((i, text(i), None, None) for i in range(200)), (500, None, None, None)])
