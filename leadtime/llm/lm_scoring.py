@@ -1,31 +1,35 @@
 """Language-model scoring of whole documents.
 
 Word counts of all training documents give a unigram baseline. A gated recurrent
-model, fitted on a bounded sample of them, predicts the frequent words and when a
-rarer one comes; which one it is then follows from the counts. The counts of
-frequent words are known to every task. Rarer words go to where their
-counts are, packed and only once for each text slice that holds them.
+model, fitted on all of them, predicts the frequent words and when a rarer one
+comes; which one it is then follows from the counts. Tasks fit the model side by
+side, each on its own texts, and their weights are averaged after every pass. The
+model's vocabulary grows with the square root of the training words.
+
+The counts of frequent words are known to every task. Rarer words go to where
+their counts are, packed and only once for each text slice that holds them.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.hashing import text_slices, word_hashes
-from leadtime.llm.recurrent import END, RecurrentModel, train
-from leadtime.llm.sampling import share_of
+from leadtime.llm.recurrent import CLASSES, END, EPOCHS, RATE, STREAMS, RecurrentModel, train
 from leadtime.session import run_folder
 
-MODEL_WORDS = 2000
+MODEL_WORDS = 2000  # the least vocabulary of the model
 KNOWN_WORDS = 1 << 17
-SAMPLE_DOCUMENTS = 2000
-SAMPLE_WORDS = 600_000
+# A task reads several words for each weight, so what it sends stays small beside its texts.
+WORDS_PER_WEIGHT = 4
+PIECE = 1 << 14
 PART_WORDS = 2_000_000
 RARE = 1  # the model's id of all words outside its vocabulary
 
@@ -54,7 +58,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 class Lexicon:
     """Sorted hashes of the most frequent words, with their counts and model ids."""
 
-    def __init__(self, frequent: pd.DataFrame, model_words: int = MODEL_WORDS):
+    def __init__(self, frequent: pd.DataFrame, model_words: int):
         ids = np.where(np.arange(len(frequent)) < model_words, np.arange(len(frequent)) + 2, RARE)
         order = np.argsort(frequent["word"].to_numpy(np.int64))
         self.words = frequent["word"].to_numpy(np.int64)[order]
@@ -74,25 +78,51 @@ def _with_ends(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(ids, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _fit(documents: DataFrame, texts: int, lexicon: Lexicon, counts: np.ndarray) -> RecurrentModel:
-    """Train in one task on about ``SAMPLE_DOCUMENTS`` texts, up to ``SAMPLE_WORDS`` words of them."""
-    known = documents.sparkSession.sparkContext.broadcast(lexicon)
-    sample = documents.filter(share_of("doc_id", seed=4) < SAMPLE_DOCUMENTS / max(1, texts))
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("order")
-        words, offsets = word_hashes(rows["text"].tolist(), lower=True)
-        ids, _ = _with_ends(known.value.look_up(words.view(np.int64))[0], offsets)
-        model, out = train(np.concatenate([[END], ids[:SAMPLE_WORDS]]), counts), io.BytesIO()
-        np.savez(out, bounds=model.bounds, **model.weights)
-        return pd.DataFrame({"model": [out.getvalue()]})
-
-    rows = sample.select(F.xxhash64("doc_id", F.length("text")).alias("order"), F.col("text").cast("binary").alias("text"))
-    fitted = rows.withColumn("task", F.lit(0)).groupBy("task").applyInPandas(fit, "model binary").first()
-    if not fitted:
-        return RecurrentModel.start(counts)
-    saved = dict(np.load(io.BytesIO(fitted["model"])))
-    return RecurrentModel({k: v for k, v in saved.items() if k != "bounds"}, saved["bounds"])
+def _fit(documents: DataFrame, tokens: int, lexicon: Lexicon, counts: np.ndarray) -> RecurrentModel:
+    """Train on all ``documents``, which have ``tokens`` words and ends."""
+    spark, model = documents.sparkSession, RecurrentModel.start(counts, classes=max(CLASSES, isqrt(len(counts))))
+    names, shapes = list(model.weights), [w.shape for w in model.weights.values()]
+    ends = np.cumsum([w.size for w in model.weights.values()])
+    # An update touches every weight, so it covers more words when there are more weights.
+    streams = max(STREAMS, STREAMS * len(counts) // MODEL_WORDS)
+    texts = documents.select(F.col("text").cast("binary").alias("text"))
+    tasks = max(1, tokens // (WORDS_PER_WEIGHT * int(ends[-1])))
+    few = min(tasks, spark.sparkContext.defaultParallelism)
+    if texts.rdd.getNumPartitions() < few:  # sorted, so that reruns agree
+        texts = texts.repartition(few).sortWithinPartitions(F.xxhash64("text"))
+    else:
+        texts = texts.coalesce(tasks)
+    known = spark.sparkContext.broadcast(lexicon)
+
+    def average(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("task")
+        values = np.average([np.frombuffer(x, np.float32) for x in rows["weights"]], axis=0, weights=rows["words"])
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "weights": [values.astype(np.float32).tobytes()]})
+
+    for epoch in range(EPOCHS):
+        sent, rate = spark.sparkContext.broadcast(model), RATE * (1 - epoch / EPOCHS)
+
+        def fit(batches: Iterator[pd.DataFrame], sent=sent, rate=rate) -> Iterator[pd.DataFrame]:
+            def parts() -> Iterator[np.ndarray]:
+                for batch in batches:
+                    own = batch["text"].tolist()
+                    for part in text_slices(own):
+                        words, offsets = word_hashes(own[part], lower=True)
+                        yield _with_ends(known.value.look_up(words.view(np.int64))[0], offsets)[0]
+
+            fitted = RecurrentModel({k: w.copy() for k, w in sent.value.weights.items()}, sent.value.bounds)
+            if words := train(fitted, parts(), rate, streams):
+                flat = np.concatenate([w.ravel() for w in fitted.weights.values()])
+                pieces = [flat[at : at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
+                yield pd.DataFrame({"piece": range(len(pieces)), "task": TaskContext.get().partitionId(), "words": words, "weights": pieces})
+
+        fitted = texts.mapInPandas(fit, "piece int, task int, words long, weights binary")
+        pieces = fitted.groupBy("piece").applyInPandas(average, "piece int, weights binary").toPandas()
+        if not len(pieces):
+            break
+        flat = np.frombuffer(b"".join(pieces.sort_values("piece")["weights"]), np.float32)
+        model = RecurrentModel({k: w.reshape(s) for k, w, s in zip(names, np.split(flat, ends[:-1]), shapes)}, model.bounds)
+    return model
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -109,11 +139,12 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     texts = training.count()
     totals = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     all_tokens, distinct = totals["n"] + texts, totals["distinct"] + (texts > 0)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    lexicon = Lexicon(frequent)
-    modelled = frequent["n"].to_numpy(np.int64)[:MODEL_WORDS]
+    model_words = max(MODEL_WORDS, isqrt(totals["n"]))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(max(KNOWN_WORDS, model_words)).toPandas()
+    lexicon = Lexicon(frequent, model_words)
+    modelled = frequent["n"].to_numpy(np.int64)[:model_words]
     rare = totals["n"] - modelled.sum()
-    model = _fit(training, texts, lexicon, np.concatenate([[texts, rare], modelled]))
+    model = _fit(training, all_tokens, lexicon, np.concatenate([[texts, rare], modelled]))
     # A rarer word's share of all rarer words, add-one smoothed with room for one new word.
     rare_total = np.log10(float(rare + totals["distinct"] - len(modelled) + 1))
     parts = max(16, -(-int(totals["n"]) // (8 * PART_WORDS)))
@@ -131,7 +162,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                 logs = np.where(n >= 0, np.log10(np.maximum(n, 0) + 1.0), 0)
                 add = lambda values: np.bincount(owner, weights=values, minlength=len(offsets) - 1)
                 open_words, ends = words[n < 0].view(np.int64), np.searchsorted(owner[n < 0], np.arange(len(offsets)))
-                read.append(_with_ends(ids.astype(np.uint16), offsets)[0])
+                read.append(_with_ends(ids.astype(np.int32), offsets)[0])
                 rows.append(pd.DataFrame({
                     "words": np.diff(offsets), "known": add(n > 0).astype(np.int64), "logs": add(logs),
                     "rare": add(ids == RARE), "rare_logs": add(np.where(ids == RARE, logs, 0)),

@@ -7,6 +7,7 @@ and no step touches the whole vocabulary. Id 0 ends a text and starts the next.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,45 +126,47 @@ class RecurrentModel:
         return back
 
 
-def train(ids: np.ndarray, counts: np.ndarray, epochs: int = EPOCHS, streams: int = STREAMS, window: int = WINDOW) -> RecurrentModel:
-    """Fit a model to texts that follow each other in ``ids``, each ending in ``END``.
+def train(model: RecurrentModel, parts: Iterable[np.ndarray], rate: float = RATE, streams: int = STREAMS, window: int = WINDOW) -> int:
+    """Fit ``model`` in place to all words of ``parts``, and return how many there are.
 
-    Back-propagation is truncated to ``window`` words; the state itself carries
-    over, and starts anew with each text. Adam updates the weights.
+    A part holds texts that follow each other, each ending in ``END``. It is read
+    as up to ``streams`` equal pieces side by side; the last one is filled up with
+    the part's first words. Back-propagation is truncated to ``window`` words; the
+    state itself carries over, and starts anew with each text. Adam updates the
+    weights.
     """
-    model = RecurrentModel.start(counts)
-    length = len(ids) // streams
-    if length < 2:
-        return model
-    ids = ids[: length * streams].reshape(streams, length)
     first, second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
-    updates, total = 0, epochs * len(range(0, length - 1, window))
-    for _ in range(epochs):
-        state = np.zeros((streams, model.weights["state"].shape[0]), np.float32)
-        for at in range(0, length - 1, window):
-            read, targets = ids[:, at : min(at + window, length - 1)], ids[:, at + 1 : at + 1 + window]
+    updates = words = 0
+    for ids in parts:
+        if not len(ids):
+            continue
+        words += len(ids)
+        rows = min(max(len(ids) // window, 1), streams)
+        shape = rows, -(-len(ids) // rows)
+        read, targets = np.resize(np.concatenate([[END], ids[:-1]]), shape), np.resize(ids, shape)
+        state = np.zeros((rows, model.weights["state"].shape[0]), np.float32)
+        for at in range(0, shape[1], window):
             steps, states = [], []
-            for t in range(read.shape[1]):
-                state, kept = model.step(read[:, t], state * (read[:, t] != END)[:, None])
+            for given in read[:, at : at + window].T:
+                state, kept = model.step(given, state * (given != END)[:, None])
                 steps.append(kept)
                 states.append(state)
             gradient = {k: np.zeros_like(v) for k, v in model.weights.items()}
-            _, back = model.outputs(np.concatenate(states), targets.T.ravel(), gradient)
-            _backward(model, steps, back.reshape(len(steps), streams, -1), gradient)
+            _, back = model.outputs(np.concatenate(states), targets[:, at : at + window].T.ravel(), gradient)
+            _backward(model, steps, back.reshape(len(steps), rows, -1), gradient)
             updates += 1
-            rate = RATE * (1 - updates / (total + 1))
             for k, g in gradient.items():
-                g /= streams
+                g /= rows
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.001 * (g * g - second[k])
                 size = np.sqrt(second[k] / (1 - 0.999**updates)) + 1e-6
                 model.weights[k] -= (rate / (1 - 0.9**updates)) * first[k] / size
-    return model
+    return words
 
 
 def _backward(model: RecurrentModel, steps: list[tuple], back: np.ndarray, gradient: dict) -> None:
     """Carry the states' gradients back through the steps of a window."""
-    later = np.zeros_like(back[0])
+    later, read, found = np.zeros_like(back[0]), [], []
     for (ids, state, reset, hold, new, kept), own in zip(reversed(steps), back[::-1]):
         later = later + own
         for_new = later * (1 - hold) * (1 - new * new)
@@ -171,5 +174,10 @@ def _backward(model: RecurrentModel, steps: list[tuple], back: np.ndarray, gradi
         for_hold = later * (state - new) * hold * (1 - hold)
         for_state = np.concatenate([for_reset, for_hold, for_new * reset], axis=1)
         gradient["state"] += state.T @ for_state
-        np.add.at(gradient["input"], ids, np.concatenate([for_reset, for_hold, for_new], axis=1))
+        read.append(ids)
+        found.append(np.concatenate([for_reset, for_hold, for_new], axis=1))
         later = (later * hold + for_state @ model.weights["state"].T) * (ids != END)[:, None]
+    read, found = np.concatenate(read), np.concatenate(found)
+    order = np.argsort(read, kind="stable")
+    words, starts = np.unique(read[order], return_index=True)
+    gradient["input"][words] += np.add.reduceat(found[order], starts)

@@ -225,6 +225,13 @@ def test_language_model_scores(spark, monkeypatch):
         assert row.score < 0
 
 
+def test_language_model_learns_from_the_end_of_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "MODEL_WORDS", 1)  # the vocabulary has to grow to hold all three words
+    documents = make(spark, [(1, "a " * 600_000 + "b c " * 50_000, None, None), (2, "b c " * 50, None, None)])
+    row = lm_scoring.score_documents(documents, documents.filter("doc_id = 1")).filter("doc_id = 2").first()
+    assert row.score > row.base_score / 4
+
+
 def test_empty_tables(spark):
     none = make(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")
