@@ -9,18 +9,18 @@ ruled URLs that the models have not seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.hashing import mix
 from leadtime.llm.sampling import share_of
 
 ORDERS = 6  # contexts of 0 to 5 characters
-SLOTS = 1 << 15
+ORDER_BIT = 48  # above the six characters of the longest key
+NO_KEY = np.iinfo(np.int64).max
 SMOOTHING = 1.0
 CALIBRATION_SHARE = 0.2
 SCORE_STEPS = 1000
@@ -51,41 +51,64 @@ def match_rule(rules: list[Rule]) -> Column:
     return found
 
 
-def _slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character of every text and every order, the slots of its context and of both together."""
+def _keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every order and every character of every text, its context and itself as one number; and the text it is in.
+
+    The character is the lowest byte, so a key shifted by eight bits is its context's.
+    """
     gap = b"\0" * (ORDERS - 1)
-    buf = np.frombuffer(b"".join(gap + t for t in texts) + gap, np.uint8).astype(np.uint64)
+    buf = np.frombuffer(b"".join(gap + t for t in texts), np.uint8).astype(np.int64)
     lengths = np.array([len(t) for t in texts], np.int64)
     owner = np.repeat(np.arange(len(texts)), lengths)
     at = np.arange(len(owner)) + (owner + 1) * len(gap)
-    context, contexts, both = np.zeros(len(at), np.uint64), [], []
+    keys, read = np.empty((ORDERS, len(at)), np.int64), np.zeros(len(at), np.int64)
     for order in range(ORDERS):
-        if order:
-            context = mix(context + buf[at - order] + np.uint64(256 * order))
-        contexts.append(context % np.uint64(SLOTS))
-        both.append(mix(context * np.uint64(3) + buf[at] + np.uint64(1)) % np.uint64(SLOTS))
-    return np.array(contexts, np.int64).reshape(ORDERS, -1), np.array(both, np.int64).reshape(ORDERS, -1), owner
+        read |= buf[at - order] << (8 * order)
+        keys[order] = read | (order << ORDER_BIT)
+    return keys, owner
+
+
+def _look_up(table: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The counts of ``keys`` by verdict; those not in the sorted table get its last column, which is zero."""
+    at = np.searchsorted(table, keys)
+    at[table[at] != keys] = len(table) - 1
+    return counts[:, at]
 
 
 @dataclass(frozen=True)
 class UrlModels:
-    """Counts by verdict (allow, block), kind (context, with character), order and slot; and the cut."""
+    """Exact counts by verdict (allow, block) of characters after their contexts, and of the contexts; and the cut."""
 
+    keys: np.ndarray
     counts: np.ndarray
-    cut: float
+    contexts: np.ndarray
+    context_counts: np.ndarray
+    cut: float = 0.0
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> UrlModels:
+        """Models from distinct keys and their counts, a row a verdict."""
+        order = np.argsort(keys)
+        keys, counts = np.append(keys[order], NO_KEY), np.pad(counts[:, order], ((0, 0), (0, 1)))
+        # Weigh both verdicts alike, or characters new to both would count against the more frequent one.
+        letters = counts[:, keys < 1 << ORDER_BIT].sum(axis=1)
+        counts = counts * (letters.mean() / np.maximum(letters, 1))[:, None]
+        contexts, first = np.unique(keys >> 8, return_index=True)
+        return cls(keys, counts, contexts, np.add.reduceat(counts, first, axis=1))
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Mean log-likelihood difference a character, 0 for an empty text."""
-        contexts, both, owner = _slots(texts)
-        everything = self.counts.sum(axis=0)
+        keys, owner = _keys(texts)
         shared, chances = np.full(len(owner), 1 / 256), [np.full(len(owner), 1 / 256) for _ in self.counts]
-        for order in range(ORDERS):
+        for wanted in keys:
+            both_counts = _look_up(self.keys, self.counts, wanted)
+            context_counts = _look_up(self.contexts, self.context_counts, wanted >> 8)
             below = shared
-            shared = (everything[1, order][both[order]] + SMOOTHING * below) / (everything[0, order][contexts[order]] + SMOOTHING)
-            for i, (context_counts, both_counts) in enumerate(self.counts):
+            shared = (both_counts.sum(axis=0) + SMOOTHING * below) / (context_counts.sum(axis=0) + SMOOTHING)
+            for i in range(len(chances)):
                 # Where one verdict has no such context, both models expect what all URLs show.
                 expected = chances[i] * shared / below
-                chances[i] = (both_counts[order][both[order]] + SMOOTHING * expected) / (context_counts[order][contexts[order]] + SMOOTHING)
+                chances[i] = (both_counts[i] + SMOOTHING * expected) / (context_counts[i] + SMOOTHING)
         total = np.bincount(owner, weights=np.log(chances[0]) - np.log(chances[1]), minlength=len(texts))
         return total / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
 
@@ -97,35 +120,24 @@ def _text(host: Column, path: Column) -> Column:
 def learn_models(ruled: DataFrame) -> UrlModels:
     """Models from rows with ``host``, ``path`` and ``verdict``.
 
-    All rows count. What comes to the driver is a table of hashed contexts of
-    fixed size, whatever the number of URLs.
+    All rows count. What comes to the driver is one row for each distinct run of
+    up to six characters, so it grows with the variety of the URLs, not their number.
     """
     spark = ruled.sparkSession
     rows = ruled.select(_text(F.col("host"), F.col("path")).alias("text"), (F.col("verdict") == "block").cast("int").alias("blocked"), (share_of("host", "path", seed=2) < CALIBRATION_SHARE).alias("held"))
-    shape = (2, 2, ORDERS, SLOTS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(shape, np.int64)
         for batch in batches:
             for blocked, texts in batch.groupby("blocked")["text"]:
-                contexts, both, _ = _slots(texts.tolist())
-                for order in range(ORDERS):
-                    total[blocked, 0, order] += np.bincount(contexts[order], minlength=SLOTS)
-                    total[blocked, 1, order] += np.bincount(both[order], minlength=SLOTS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "n": total.ravel()[used]})
-
-    counted = rows.filter("NOT held").select("text", "blocked").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(np.prod(shape))
-    counts[counted["slot"].to_numpy(int)] = counted["n"]
-    counts = counts.reshape(shape)
-    # Weigh both verdicts alike, or characters new to both would count against the more frequent one.
-    letters = counts[:, 0, 0].sum(axis=1)
-    counts = counts * (letters.mean() / np.maximum(letters, 1))[:, None, None, None]
-    models = UrlModels(counts, 0.0)
+                keys, n = np.unique(_keys(texts.tolist())[0], return_counts=True)
+                yield pd.DataFrame({"key": keys, "allow": n * (1 - blocked), "block": n * blocked})
+
+    counted = rows.filter("NOT held").select("text", "blocked").mapInPandas(count, "key long, allow long, block long")
+    table = counted.groupBy("key").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).toPandas()
+    models = UrlModels.of(table["key"].to_numpy(np.int64), table[["allow", "block"]].to_numpy(float).T)
     score = score_urls(models, spark)
     steps = rows.filter("held").groupBy("blocked", F.round(score("text") * SCORE_STEPS).cast("long").alias("step")).count().toPandas()
-    return UrlModels(models.counts, _best_cut(steps) / SCORE_STEPS)
+    return replace(models, cut=_best_cut(steps) / SCORE_STEPS)
 
 
 def _best_cut(steps: pd.DataFrame) -> float:

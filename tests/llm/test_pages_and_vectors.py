@@ -39,6 +39,18 @@ def test_url_models_generalise(spark):
     assert all(r.verdict == ("allow" if r.page_id % 2 else "block") for r in judged.collect())
 
 
+def test_url_models_keep_many_different_hosts_apart(spark):
+    # Invented addresses: each verdict has its own words, between random letters.
+    rng = np.random.default_rng(1)
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (2000, 6))]
+    noise = ["".join(w) for w in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (12000, 12))]
+    rows = [(i, f"http://{n}.{'net' if i % 6 > 3 else 'org' if i % 2 else 'com'}/{words[2 * rng.integers(1000) + i % 2]}/{n[::-1]}") for i, n in enumerate(noise)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    judged = url_filter.filter_urls(pages, [("allow", "org", "/"), ("block", "com", "/")]).filter("rule IS NULL")
+    right = [r.verdict == ("allow" if r.page_id % 2 else "block") for r in judged.collect()]
+    assert np.mean(right) > 0.7
+
+
 def test_warc_round_trip_in_chunks(spark):
     html = {1: "same", 2: "same", 3: None, 4: "line\r\n\r\nWARC/1.1\r\n" * 9, 5: "é" * 40, 6: "same"}
     pages = spark.createDataFrame([(i, "http://a b/\n", h) for i, h in html.items()], "page_id long, url string, html string")
