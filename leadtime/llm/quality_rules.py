@@ -15,11 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtime.functions.joins import broadcast_if_small
 from leadtime.llm.hashing import ngram_hashes, text_slices, word_hashes
-from leadtime.llm.sampling import share_of
 
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 50_000
 SMOOTHING = 2.0
 MIN_RATIO = -0.15
 MIN_WORDS = 50
@@ -37,20 +36,19 @@ def _buckets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate([words, pairs]) % np.uint64(BUCKETS)).astype(np.int64), owner
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents labelled as good (``quality`` 1), about ``most`` of them at most."""
-    good = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.filter(share_of("doc_id", seed=5) < most / max(1, good.count()))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good (``quality`` 1)."""
+    return labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def learn_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For every n-gram bucket, log P(trusted) - log P(corpus).
 
-    The corpus counts cover all rows of ``documents``. ``trusted`` is a table
-    of ``doc_id`` of bounded size. Each task sends one count per bucket, so
+    The corpus counts cover all rows of ``documents``, the trusted counts all
+    whose ``doc_id`` is in ``trusted``, a table of distinct ids. Each task sends one count per bucket, so
     what is shuffled does not depend on how often a word occurs.
     """
-    marks = F.broadcast(trusted.select("doc_id", F.lit(True).alias("trusted")))
+    marks = broadcast_if_small(trusted.select("doc_id", F.lit(True).alias("trusted")))
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(marks, "doc_id", "left")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -59,6 +59,11 @@ def test_languages(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(20))
 
 
+def test_all_good_documents_are_trusted(spark):
+    labels = spark.range(120_000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality")
+    assert quality_rules.trusted_ids(labels).count() == 60_000
+
+
 def test_quality_measures(spark):
     text = "a b c a b c # x\n\nline one\nline one\n$$"
     good = [(i, " ".join(made_up_words(i, 60)), "aa", "s") for i in range(10)]
