@@ -35,8 +35,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id`` and packed ``token_ids`` of every document of the mix."""
-    return byte_bpe.encode_texts(docs, byte_bpe.read_ranks())
+    """``doc_id``, packed ``token_ids`` and the bytes ``decoded`` from them, of every document of the mix."""
+    return byte_bpe.encode_texts(docs, byte_bpe.read_ranks(), decode=True)
 
 
 STAGES = [

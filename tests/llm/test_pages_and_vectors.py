@@ -101,6 +101,12 @@ def test_neighbours_against_all_vectors(spark):
     assert neighbours.search_neighbours(rows.limit(0), F.lit(True), k=5).count() == 0
 
 
+def test_pipeline_decodes_its_tokens(spark):
+    docs = spark.createDataFrame([(1, "Où est l'été?\n"), (2, "")], "doc_id long, text string")
+    rows = corpus_pipeline.tokenised(spark, docs, "").collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {1: "Où est l'été?\n", 2: ""}
+
+
 def test_pipeline_keeps_columns_and_tokenises(spark):
     folder = os.path.join(DATA_ROOT, "sf0.001")
     assert corpus_pipeline.run(spark, folder).filter("token_ids IS NULL").count() == 0
