@@ -22,12 +22,13 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check is cheap when ``df`` is
-    a scan with row-wise steps (select, filter, explode): the scan stops
-    early. For an aggregated or de-duplicated table the whole aggregate would
-    run; check its input instead (see ``bound`` of :func:`broadcast_if_small`).
+    Every partition counts its own rows and sends one number, so the check
+    costs one scan of the few columns that ``df`` filters by. Do not check an
+    aggregated or de-duplicated table, whose whole plan would run once here and
+    again in the join: write it first, or check its input (see ``bound`` of
+    :func:`broadcast_if_small`).
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(
@@ -38,9 +39,8 @@ def broadcast_if_small(
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
     ``bound`` is a table with at least as many rows as ``df``, typically the
-    input that ``df`` de-duplicates or aggregates. Checking it keeps the
-    check a cheap early-stopping scan instead of running the aggregate once
-    for the check and again for the join.
+    input that ``df`` de-duplicates or aggregates. Counting it instead keeps
+    the aggregate from running once for the check and again for the join.
     """
     checked = df if bound is None else bound
     return F.broadcast(df) if fits_broadcast(checked, max_rows) else df

@@ -274,10 +274,12 @@ def _bracketed_quantiles(long: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _adjusted_skewness(n: Column, g1: Column) -> Column:
+    n = n.cast("double")
     return F.when(n >= 3, g1 * F.sqrt(n * (n - 1)) / (n - 2))
 
 
 def _adjusted_kurtosis(n: Column, g2: Column) -> Column:
+    n = n.cast("double")
     return F.when(n >= 4, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
 
 
@@ -490,7 +492,7 @@ def profile_associations(df: DataFrame, a: str = "feat_customer_city", b: str =
     joined = cells.join(rows, "x").join(cols, "y")
     totals = joined.agg(
         F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("s"),
+        F.sum(F.col("o") / F.col("r") * (F.col("o") / F.col("c"))).alias("s"),
         F.count_distinct("x").alias("kx"),
         F.count_distinct("y").alias("ky"),
     )
@@ -556,7 +558,8 @@ def profile_missingness(df: DataFrame) -> DataFrame:
     pos = {c: i for i, c in enumerate(cols)}
     entries = []
     for j, (a, b) in enumerate(pairs):
-        n, ma, mb, mab = F.col("n"), F.col(f"m{pos[a]}"), F.col(f"m{pos[b]}"), F.col(f"p{j}")
+        # Products of counts outgrow whole numbers from some ten thousand rows on.
+        n, ma, mb, mab = (F.col(c).cast("double") for c in ("n", f"m{pos[a]}", f"m{pos[b]}", f"p{j}"))
         denom = F.sqrt(ma * (n - ma) * mb * (n - mb))
         entries.append(
             F.struct(

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadtime.operators import profiling
 from leadtime.plans import profile as pr
@@ -155,3 +156,13 @@ def test_numeric_approx_within_rank_error(spark, request, source):
             assert first - 0.01 * n <= target <= last + 0.01 * n, (name, p, q)
         exact = len(set(values))
         assert abs(row.approx_distinct - exact) <= max(1, 0.05 * exact), (name, exact)
+
+
+def test_missingness_of_many_rows(spark):
+    # Made-up columns, missing together in a quarter of the rows.
+    rows = spark.range(400_000).select(
+        F.when(F.col("id") % 2 == 0, 1).alias("a"), F.when(F.col("id") % 4 < 2, 1).alias("b"), F.when(F.col("id") % 2 == 0, 1).alias("c")
+    )
+    found = {(r.column_a, r.column_b): r for r in profiling.profile_missingness(rows).collect()}
+    assert found["a", "b"].both_missing == 100_000 and abs(found["a", "b"].nullity_correlation) < 1e-12
+    assert abs(found["a", "c"].nullity_correlation - 1) < 1e-12
