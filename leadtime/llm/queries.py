@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm import byte_bpe, languages, lm_scoring, mixing, neighbours, quality_classifier, quality_rules, shingle_join, url_filter, warc
+from leadtime.llm import (
+    byte_bpe,
+    centroids,
+    importance,
+    languages,
+    lm_scoring,
+    mixing,
+    neighbours,
+    quality_classifier,
+    quality_rules,
+    shingle_join,
+    token_counts,
+    url_filter,
+    warc,
+)
 from leadtime.session import run_folder
 
 
@@ -110,3 +124,20 @@ def score_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     scored = lm_scoring.score_documents(documents, documents.filter(~in_fold(7, 2)))
     return scored.select("doc_id", in_fold(7, 2).alias("held_out"), *scored.columns[1:])
+
+
+def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents, token_counts.read_tokenizer(), limit=2048).drop("text")
+
+
+def cluster_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every 64-component vector after five rounds of k-means with 40 centroids."""
+    return centroids.cluster_vectors(read_table(spark, sf_dir, "embeddings"), k=40, rounds=5, seed=2, dimensions=64)
+
+
+def draw_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    documents, target = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(documents, target, percent=10, min_words=20, seed=2024)
