@@ -1,8 +1,9 @@
 """Token counts of whole texts, by batch encoding that returns lengths only.
 
-Texts reach the tokenizer in batches of about equal bytes, however long the
-single texts are. A long text is split where no token can span the cut, its
-parts are encoded like other texts, and their lengths are added up.
+Texts are gathered into batches of about equal size, however long the single
+texts are: a long one is split where no token can span the cut. As no token spans
+white space either, each different word of a batch is encoded once, and a
+text's length is the sum over its words.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PART_CHARS = 1 << 16
 BATCH_CHARS = 1 << 20
+# A process remembers the lengths of so many words of up to so many characters.
+KNOWN_WORDS = 1 << 20
+KNOWN_CHARS = 64
 # The tokenizer drops white space and takes every digit by itself, so no token,
 # contraction or special string goes on after one of these characters, and no later
 # character changes how they are normalised.
@@ -33,14 +38,13 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str):
+def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, int]]:
+    """The tokenizer, and the lengths of words that this process has encoded."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return tokenizer, {}
 
 
 def safe_parts(text: str, most: int = PART_CHARS) -> Iterator[str]:
@@ -60,28 +64,30 @@ def safe_parts(text: str, most: int = PART_CHARS) -> Iterator[str]:
 
 def token_lengths(texts: list[str], definition: str, part: int = PART_CHARS, batch: int = BATCH_CHARS) -> np.ndarray:
     """The number of tokens of every text."""
-    tokenizer, totals = _tokenizer(definition), np.zeros(len(texts), np.int64)
-    parts: list[str] = []
-    owners: list[int] = []
-    held = 0
-
-    def encode() -> None:
-        nonlocal held
-        lengths = [len(e.ids) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        np.add.at(totals, owners, lengths)
-        parts.clear()
-        owners.clear()
-        held = 0
+    (tokenizer, known), totals = _tokenizer(definition), np.zeros(len(texts), np.int64)
+    held: list[tuple[int, list[str]]] = []
+    size = 0
+
+    def count() -> None:
+        new = list({word for _, words in held for word in words} - known.keys())
+        known.update(zip(new, (len(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        for i, words in held:
+            totals[i] += sum(map(known.__getitem__, words))
+        held.clear()
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        for word in new:
+            if len(word) > KNOWN_CHARS:
+                known.pop(word, None)
 
     for i, text in enumerate(texts):
         for piece in safe_parts(text, part):
-            parts.append(piece)
-            owners.append(i)
-            held += len(piece)
-            if held >= batch:
-                encode()
-    if parts:
-        encode()
+            held.append((i, piece.replace("\n", " ").replace("\t", " ").split(" ")))
+            size += len(piece)
+            if size >= batch:
+                count()
+                size = 0
+    count()
     return totals
 
 
