@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.functions.columns import hours_between
 
 
+# An undelivered order with one of these states is no longer on its way.
+NOT_UNDER_WAY = ("delivered", "canceled", "unavailable")
+
+
+def is_under_way() -> Column:
+    """Whether a cleaned purchase is still to be delivered."""
+    closed = F.coalesce(F.col("order_status").isin(*NOT_UNDER_WAY), F.lit(False))
+    return F.col("order_delivered_customer_date").isNull() & ~closed
+
+
 def delivery_labels(purchases: DataFrame, *keep: str) -> DataFrame:
     """Hours from purchase to actual and to estimated delivery, per order.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.operators.dataset import MODEL_INPUTS, TARGET
+from leadtime.operators.labels import is_under_way
 
 VECTOR = "features_vector"
 
@@ -183,18 +184,12 @@ def quarterly_backtest(training: DataFrame, settings: ForestSettings = ForestSet
     return training.sparkSession.createDataFrame(rows, columns)
 
 
-NOT_UNDER_WAY = ("delivered", "canceled", "unavailable")
-
-
 def open_order_forecast(model: PipelineModel, purchases: DataFrame, features: DataFrame) -> DataFrame:
     """When each order under way should arrive, and whether that is after its promised date.
 
     Orders lacking a feature row or one of the seven inputs have no forecast.
     """
-    under_way = purchases.filter(
-        F.col("order_delivered_customer_date").isNull()
-        & ~F.coalesce(F.col("order_status").isin(*NOT_UNDER_WAY), F.lit(False))
-    ).select("order_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date")
+    under_way = purchases.filter(is_under_way()).select("order_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date")
     complete = features.filter(F.col("order_delivered_customer_date").isNull()).dropna(subset=MODEL_INPUTS)
     scored = score(model, complete.select("order_id", *MODEL_INPUTS)).select(
         "order_id", F.col("predictions").alias("predicted_hours")

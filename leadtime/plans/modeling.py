@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtime.operators import dataset, model, reports
+from leadtime.operators import dataset, explanation, intervals, model, reports
 from leadtime.operators.model import ForestSettings
 from leadtime.plans.features import (
     FEATURE_TABLE_CTES,
@@ -119,6 +119,30 @@ def open_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_reload(spark, forecast, f"{run.predictions}_open")
 
 
+def prediction_explanation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many hours each input adds to every order's prediction, from the saved forest."""
+    run = _trained(spark, source_dir)
+    return explanation.explain_predictions(PipelineModel.load(run.model), run.model, load_training(spark, run))
+
+
+def forecast_arrival_windows(
+    spark: SparkSession, source_dir: str, output_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """The interval job: fit, calibrate and save a forest, and write every order's window of delivery hours."""
+    features = build_feature_table(spark, source_dir, f"{output_dir}/feature_job")
+    sided = intervals.with_three_sides(features)
+    fitted = model.forest_pipeline(settings).fit(sided.filter("side = 'fit'"))
+    fitted.write().overwrite().save(f"{output_dir}/model/forest")
+    scored = write_and_reload(spark, model.score(fitted, sided), f"{output_dir}/scored")
+    calibration = write_and_reload(spark, intervals.calibrate(scored), f"{output_dir}/model/calibration")
+    return write_and_reload(spark, intervals.arrival_windows(scored, calibration), f"{output_dir}/windows")
+
+
+def arrival_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery hours that nine orders in ten stay within, for every order with all inputs."""
+    return forecast_arrival_windows(spark, source_dir, run_folder(spark, "windows"))
+
+
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions before and after saving and reloading the forest."""
     out = run_folder(spark, "round_trip")

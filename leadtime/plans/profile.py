@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtime.operators import profiling
+from leadtime.operators import drift, profiling, summaries
 from leadtime.operators.dataset import FEATURE_COLUMNS
 from leadtime.plans.features import FEATURE_TABLE_CTES, build_feature_table
 from leadtime.session import run_folder
@@ -75,6 +75,18 @@ def profile_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each numeric feature's distribution moved from one purchase month to the next."""
+    return drift.feature_drift(features_for_profile(spark, source_dir))
+
+
+def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numeric profile of every month, year and the whole, from summaries stored per month."""
+    stored = run_folder(spark, "summaries")
+    summaries.store_summaries(features_for_profile(spark, source_dir), stored)
+    return summaries.profile_history(summaries.read_summaries(spark, stored))
+
+
 # DuckDB SQL over the raw tables stating what each exact profile returns. The
 # statements are generated from the feature table's column list and types.
 
@@ -268,3 +280,30 @@ _NON_ID = [c for c in FEATURE_COLUMNS if c not in ("order_id", "customer_id")]
 PROFILE_DUPLICATES_SQL = _PREFIX + f"""
 SELECT {', '.join(_NON_ID)}, CAST(count(*) AS BIGINT) AS count
 FROM features GROUP BY ALL HAVING count(*) > 1"""
+
+_LONG = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(last_day(order_purchase_timestamp) AS DATE) AS month_end, CAST({c} AS DOUBLE) AS value FROM features"
+    for c in _NUMERIC
+)
+
+FEATURE_DRIFT_SQL = _PREFIX.rstrip() + f""", long AS (
+  SELECT * FROM ({_LONG}) WHERE value IS NOT NULL AND month_end IS NOT NULL
+),
+months AS (
+  SELECT column_name, month_end, lag(month_end) OVER w AS previous_month_end, value_count, lag(value_count) OVER w AS previous_count
+  FROM (SELECT column_name, month_end, count(*) AS value_count FROM long GROUP BY ALL)
+  WINDOW w AS (PARTITION BY column_name ORDER BY month_end)
+),
+points AS (
+  SELECT m.*, v.value FROM months m JOIN (SELECT DISTINCT column_name, month_end, value FROM long) v
+    ON v.column_name = m.column_name AND v.month_end IN (m.month_end, m.previous_month_end)
+  WHERE m.previous_month_end IS NOT NULL
+),
+shares AS (
+  SELECT p.column_name, p.month_end, p.previous_month_end, p.value_count, p.previous_count, p.value,
+    count(*) FILTER (l.month_end = p.month_end) / p.value_count - count(*) FILTER (l.month_end = p.previous_month_end) / p.previous_count AS apart
+  FROM (SELECT DISTINCT * FROM points) p JOIN long l
+    ON l.column_name = p.column_name AND l.month_end IN (p.month_end, p.previous_month_end) AND l.value <= p.value
+  GROUP BY p.column_name, p.month_end, p.previous_month_end, p.value_count, p.previous_count, p.value
+)
+SELECT column_name, month_end, previous_month_end, value_count, previous_count, max(abs(apart)) AS distance FROM shares GROUP BY ALL"""

@@ -15,8 +15,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from leadtime.operators import dataset, model, reports
+from leadtime.operators import dataset, explanation, intervals, model, reports
 from leadtime.operators.dataset import MODEL_INPUTS, TARGET
+from leadtime.operators.model import ForestSettings
 from leadtime.plans import modeling
 from leadtime.plans.data import DeliveryData
 from leadtime.sources.sinks import export_csv
@@ -244,3 +245,51 @@ def test_exported_predictions_equal_the_scored_orders(spark, run, training):
     found = export_csv(spark, scored, tempfile.mkdtemp(prefix="predictions-"))
     assert found.columns == [*training.columns, "predictions"]
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, scored.collect()))
+
+
+def test_effects_add_up_to_predictions(spark, run, training):
+    saved = PipelineModel.load(run.model)
+    found = explanation.explain_predictions(saved, run.model, training).toPandas().set_index("order_id").sort_index()
+    scored = model.score(saved, training).toPandas().set_index("order_id").sort_index()
+    effects = found[[c for c in found if c.startswith("effect_")]]
+    assert effects.shape[1] == 7 and found["base_hours"].nunique() == 1
+    assert (found["predictions"] == scored["predictions"]).all()
+    assert abs(found["base_hours"] + effects.sum(axis=1) - found["predictions"]).max() < 1e-6
+
+
+def test_one_input_explains_a_target_that_follows_it(spark):
+    # Made-up orders: hours depend on the items only, and all have one seller.
+    rows = spark.range(800).selectExpr(
+        "CAST(id AS string) AS order_id", "CAST(id % 17 AS double) AS feat_total_payment_value", "id % 5 AS feat_num_items_per_order",
+        "id % 3 AS feat_num_cat_per_order", "1L AS feat_num_sellers_per_order", "1L AS feat_num_seller_cities_per_order",
+        "0L AS feat_customer_holiday_impact", "0L AS feat_seller_holiday_impact", "10.0D * (id % 5) AS label_actual_delivery_duration",
+    )
+    path = tempfile.mkdtemp(prefix="explained-") + "/model"
+    model.forest_pipeline(ForestSettings(num_trees=5, max_depth=4)).fit(rows).write().save(path)
+    found = explanation.explain_predictions(PipelineModel.load(path), path, rows).toPandas()
+    items = found["order_id"].astype(int) % 5
+    assert abs(found["base_hours"] + found["effect_num_items_per_order"] - 10 * items).max() < 1e-6
+    assert (found["effect_num_sellers_per_order"] == 0).all() and abs(found["effect_total_payment_value"]).max() < 1e-6
+
+
+def test_arrival_windows_hold_for_nine_in_ten(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="windows-")
+    rows = modeling.forecast_arrival_windows(spark, sf_dir, out, ForestSettings(num_trees=10, max_depth=5)).toPandas()
+    features = spark.read.parquet(f"{out}/feature_job/features")
+    assert len(rows) == features.dropna(subset=dataset.MODEL_INPUTS).count() and rows["order_id"].is_unique
+    validation = set(dataset.with_side(dataset.training_table(features)).filter("is_validation").toPandas()["order_id"])
+    assert set(rows[rows["side"] == "validate"]["order_id"]) == validation
+    assert rows["side"].notna().sum() == dataset.training_table(features).count()
+    label = rows["label_actual_delivery_duration"]
+    inside = (label >= rows["earliest_hours"] - 1e-9) & (label <= rows["latest_hours"] + 1e-9)
+    calibrated = rows["side"] == "calibrate"
+    assert inside[calibrated].sum() == -(-9 * (calibrated.sum() + 1) // 10)
+    assert 0.84 < inside[rows["side"] == "validate"].mean() < 0.96
+
+
+def test_too_few_orders_give_no_window(spark):
+    rows = [(str(i), "calibrate", float(i), 0.0) for i in range(9)]
+    scored = lambda n: spark.createDataFrame(rows[:n], "order_id string, side string, label_actual_delivery_duration double, predictions double")
+    assert intervals.calibrate(scored(8)).first()["half_width_hours"] is None
+    assert intervals.calibrate(scored(9)).first()["half_width_hours"] == 8
+    assert intervals.arrival_windows(scored(8), intervals.calibrate(scored(8))).first()["latest_hours"] is None

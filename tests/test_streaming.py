@@ -16,8 +16,8 @@ import pytest
 from leadtime.operators import holidays as hol
 from leadtime.operators import orders as ord_ops
 from leadtime.plans.data import DeliveryData
-from leadtime.streaming import jobs
-from tests.compare import rows_of
+from leadtime.streaming import alerts, jobs
+from tests.compare import assert_same_rows, rows_of
 
 
 def _split(src: str, name: str, parts: int, folder: str) -> list[str]:
@@ -110,3 +110,17 @@ def test_customer_impact_stream(spark, sf_dir, arrivals):
         hol.customer_regions(d.purchases, d.buyers), hol.WindowCounts.from_windows(d.windows)
     )
     assert rows_of(got) == rows_of(want)
+
+
+def test_one_alert_for_each_overdue_order(spark, duck, arrivals):
+    _, incoming, files = arrivals
+    folders = _folders(incoming)
+    raised = []
+    # Later files come first, so some orders arrive after their promised day; each call is a restart.
+    for paths in (files["purchases"][2:3], files["purchases"][:2], files["purchases"][3:]):
+        _arrive(paths, incoming)
+        alerts.overdue_alert_stream(spark, folders, max_files_per_trigger=1)
+        raised.append(rows_of(alerts.read_alerts(spark, folders)))
+    assert 0 < len(raised[0]) < len(raised[1]) < len(raised[2])
+    assert raised[0] <= raised[1] <= raised[2]
+    assert_same_rows(alerts.read_alerts(spark, folders), duck, alerts.OVERDUE_ORDER_ALERTS_SQL)
