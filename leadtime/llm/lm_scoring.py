@@ -2,9 +2,10 @@
 
 Word counts of all training documents give a unigram baseline. A gated recurrent
 model, fitted on all of them, predicts the frequent words and when a rarer one
-comes; which one it is then follows from the counts. Tasks fit the model side by
-side, each on its own texts, and their weights are averaged after every pass. The
-model's vocabulary grows with the square root of the training words.
+comes; which one it is then follows from the counts. The training texts are dealt
+into rounds, so each one is learned from once. In a round, tasks fit the model side
+by side, each on its own texts, and their weights are then averaged. The model's
+vocabulary grows with the square root of the training words.
 
 The counts of frequent words are known to every task. Rarer words go to where
 their counts are, packed and only once for each text slice that holds them.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.hashing import text_slices, word_hashes
-from leadtime.llm.recurrent import CLASSES, END, EPOCHS, RATE, STREAMS, RecurrentModel, train
+from leadtime.llm.recurrent import CLASSES, END, RATE, STREAMS, RecurrentModel, train
 from leadtime.session import run_folder
 
 MODEL_WORDS = 2000  # the least vocabulary of the model
@@ -30,6 +31,7 @@ KNOWN_WORDS = 1 << 17
 # A task reads several words for each weight, so what it sends stays small beside its texts.
 WORDS_PER_WEIGHT = 4
 PIECE = 1 << 14
+ROUNDS = 4  # the texts between two averages of the weights are one part in so many
 PART_WORDS = 2_000_000
 RARE = 1  # the model's id of all words outside its vocabulary
 
@@ -85,7 +87,8 @@ def _fit(documents: DataFrame, tokens: int, lexicon: Lexicon, counts: np.ndarray
     ends = np.cumsum([w.size for w in model.weights.values()])
     # An update touches every weight, so it covers more words when there are more weights.
     streams = max(STREAMS, STREAMS * len(counts) // MODEL_WORDS)
-    texts = documents.select(F.col("text").cast("binary").alias("text"))
+    dealt = F.pmod(F.xxhash64(F.lit(ROUNDS), "text"), F.lit(ROUNDS)).alias("round")
+    texts = documents.select(F.col("text").cast("binary").alias("text"), dealt)
     tasks = max(1, tokens // (WORDS_PER_WEIGHT * int(ends[-1])))
     few = min(tasks, spark.sparkContext.defaultParallelism)
     if texts.rdd.getNumPartitions() < few:  # sorted, so that reruns agree
@@ -99,8 +102,8 @@ def _fit(documents: DataFrame, tokens: int, lexicon: Lexicon, counts: np.ndarray
         values = np.average([np.frombuffer(x, np.float32) for x in rows["weights"]], axis=0, weights=rows["words"])
         return pd.DataFrame({"piece": rows["piece"].iloc[:1], "weights": [values.astype(np.float32).tobytes()]})
 
-    for epoch in range(EPOCHS):
-        sent, rate = spark.sparkContext.broadcast(model), RATE * (1 - epoch / EPOCHS)
+    for number in range(ROUNDS):
+        sent, rate = spark.sparkContext.broadcast(model), RATE * (1 - number / ROUNDS)
 
         def fit(batches: Iterator[pd.DataFrame], sent=sent, rate=rate) -> Iterator[pd.DataFrame]:
             def parts() -> Iterator[np.ndarray]:
@@ -116,10 +119,10 @@ def _fit(documents: DataFrame, tokens: int, lexicon: Lexicon, counts: np.ndarray
                 pieces = [flat[at : at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
                 yield pd.DataFrame({"piece": range(len(pieces)), "task": TaskContext.get().partitionId(), "words": words, "weights": pieces})
 
-        fitted = texts.mapInPandas(fit, "piece int, task int, words long, weights binary")
+        fitted = texts.filter(F.col("round") == number).select("text").mapInPandas(fit, "piece int, task int, words long, weights binary")
         pieces = fitted.groupBy("piece").applyInPandas(average, "piece int, weights binary").toPandas()
-        if not len(pieces):
-            break
+        if not len(pieces):  # no text fell into this round
+            continue
         flat = np.frombuffer(b"".join(pieces.sort_values("piece")["weights"]), np.float32)
         model = RecurrentModel({k: w.reshape(s) for k, w, s in zip(names, np.split(flat, ends[:-1]), shapes)}, model.bounds)
     return model

@@ -17,7 +17,6 @@ STATE = 24
 CLASSES = 40
 STREAMS = 64
 WINDOW = 24
-EPOCHS = 4
 RATE = 0.01
 BLOCK = 1 << 15
 
