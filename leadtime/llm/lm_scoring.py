@@ -30,6 +30,7 @@ MODEL_WORDS = 2000  # the least vocabulary of the model
 KNOWN_WORDS = 1 << 17
 # A task reads several words for each weight, so what it sends stays small beside its texts.
 WORDS_PER_WEIGHT = 4
+WEIGHTS_PER_STREAM = 760
 PIECE = 1 << 14
 ROUNDS = 4  # the texts between two averages of the weights are one part in so many
 PART_WORDS = 2_000_000
@@ -86,7 +87,7 @@ def _fit(documents: DataFrame, tokens: int, lexicon: Lexicon, counts: np.ndarray
     names, shapes = list(model.weights), [w.shape for w in model.weights.values()]
     ends = np.cumsum([w.size for w in model.weights.values()])
     # An update touches every weight, so it covers more words when there are more weights.
-    streams = max(STREAMS, STREAMS * len(counts) // MODEL_WORDS)
+    streams = max(STREAMS, int(ends[-1]) // WEIGHTS_PER_STREAM)
     dealt = F.pmod(F.xxhash64(F.lit(ROUNDS), "text"), F.lit(ROUNDS)).alias("round")
     texts = documents.select(F.col("text").cast("binary").alias("text"), dealt)
     tasks = max(1, tokens // (WORDS_PER_WEIGHT * int(ends[-1])))
@@ -103,7 +104,7 @@ def _fit(documents: DataFrame, tokens: int, lexicon: Lexicon, counts: np.ndarray
         return pd.DataFrame({"piece": rows["piece"].iloc[:1], "weights": [values.astype(np.float32).tobytes()]})
 
     for number in range(ROUNDS):
-        sent, rate = spark.sparkContext.broadcast(model), RATE * (1 - number / ROUNDS)
+        sent, rate = spark.sparkContext.broadcast(model), RATE * (1 - number / (2 * ROUNDS))
 
         def fit(batches: Iterator[pd.DataFrame], sent=sent, rate=rate) -> Iterator[pd.DataFrame]:
             def parts() -> Iterator[np.ndarray]:

@@ -15,9 +15,9 @@ import numpy as np
 END = 0
 STATE = 24
 CLASSES = 40
-STREAMS = 64
+STREAMS = 256
 WINDOW = 24
-RATE = 0.01
+RATE = 0.06
 BLOCK = 1 << 15
 
 
@@ -25,9 +25,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _pick(scores: np.ndarray, targets: np.ndarray, wrong: bool) -> np.ndarray:
+    """The log-softmax of one target in each column of ``scores``.
+
+    With ``wrong``, ``scores`` becomes the probabilities less 1 at the targets. Columns are
+    the words, so that maxima and sums run over whole rows at once.
+    """
+    at = targets, np.arange(len(targets))
+    scores -= scores.max(axis=0)
+    found = scores[at]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=0)
+    if wrong:
+        scores /= total
+        scores[at] -= 1
+    return found - np.log(total)
 
 
 @dataclass
@@ -64,32 +76,27 @@ class RecurrentModel:
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, gradient: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-likelihood of each target; with ``gradient``, add to it and return that of the states."""
-        w = self.weights
+        w, learn, back = self.weights, gradient is not None, None
         group = np.searchsorted(self.bounds, targets, side="right") - 1
-        by_class = _log_softmax(states @ w["class"] + w["class_bias"])
-        found = by_class[np.arange(len(group)), group]
-        back = None
-        if gradient is not None:
-            wrong = np.exp(by_class)
-            wrong[np.arange(len(group)), group] -= 1
-            back = wrong @ w["class"].T
-            gradient["class"] += states.T @ wrong
-            gradient["class_bias"] += wrong.sum(axis=0)
+        scores = w["class"].T @ states.T + w["class_bias"][:, None]
+        found = _pick(scores, group, learn)
+        if learn:
+            back = scores.T @ w["class"].T
+            gradient["class"] += (scores @ states).T
+            gradient["class_bias"] += scores.sum(axis=1)
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(len(self.bounds)))
         for c in np.flatnonzero(np.diff(ends)):
             at, first, last = order[ends[c] : ends[c + 1]], self.bounds[c], self.bounds[c + 1]
             if last - first == 1:
                 continue
-            own = _log_softmax(states[at] @ w["word"][first:last].T + w["word_bias"][first:last])
-            rows = np.arange(len(at)), targets[at] - first
-            found[at] += own[rows]
-            if gradient is not None:
-                wrong = np.exp(own)
-                wrong[rows] -= 1
-                back[at] += wrong @ w["word"][first:last]
-                gradient["word"][first:last] += wrong.T @ states[at]
-                gradient["word_bias"][first:last] += wrong.sum(axis=0)
+            own = states[at]
+            scores = w["word"][first:last] @ own.T + w["word_bias"][first:last, None]
+            found[at] += _pick(scores, targets[at] - first, learn)
+            if learn:
+                back[at] += scores.T @ w["word"][first:last]
+                gradient["word"][first:last] += scores @ own
+                gradient["word_bias"][first:last] += scores.sum(axis=1)
         return found, back
 
     def log_likelihoods(self, ids: np.ndarray, offsets: np.ndarray, block: int = BLOCK) -> np.ndarray:
