@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.operators.dataset import MODEL_INPUTS, TARGET
+from leadtime.operators.dataset import MODEL_INPUTS, TARGET, with_side
 from leadtime.operators.labels import is_under_way
 
 VECTOR = "features_vector"
@@ -54,9 +54,9 @@ def assemble_features(training: DataFrame) -> DataFrame:
     )
 
 
-def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
+def forest_pipeline(settings: ForestSettings = ForestSettings(), inputs: list[str] = MODEL_INPUTS) -> Pipeline:
     """Vector assembly followed by the regression forest."""
-    assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol=VECTOR, handleInvalid="error")
+    assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR, handleInvalid="error")
     forest = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=TARGET,
@@ -158,6 +158,43 @@ def input_importance(model: PipelineModel, predictions: DataFrame, seed: int = 4
     )
 
 
+# Inputs that may join the seven of the model, by the name of the set that adds them.
+ADDED_INPUTS = {
+    "current": [],
+    "distance": ["mean_distance_km"],
+    "history": ["seller_mean_hours"],
+    "both": ["mean_distance_km", "seller_mean_hours"],
+}
+NOT_KNOWN = -1.0
+
+
+def enriched_training(training: DataFrame, distances: DataFrame, history: DataFrame) -> DataFrame:
+    """``training`` with its side, the mean distance of each order and the mean hours of its sellers' earlier deliveries.
+
+    Unknown values are -1, which no distance is, so that no order is left out.
+    """
+    sellers = history.groupBy("order_id").agg(F.avg("prior_mean_hours").alias("seller_mean_hours"))
+    joined = with_side(training).join(distances.select("order_id", "mean_distance_km"), "order_id", "left")
+    return joined.join(sellers, "order_id", "left").fillna(NOT_KNOWN, ["mean_distance_km", "seller_mean_hours"])
+
+
+def compare_inputs(enriched: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """How well a forest does on unseen orders with each set of inputs, and what it gains over the current ones."""
+    training, validation = (enriched.filter(F.col("is_validation") == side) for side in (False, True))
+    rows, current = [], None
+    for name, added in ADDED_INPUTS.items():
+        scored = forest_pipeline(settings, MODEL_INPUTS + added).fit(training).transform(validation).drop(VECTOR)
+        scored = scored.select(TARGET, "predictions").persist()
+        measured = r_squared(scored, TARGET, "predictions").first().asDict()
+        measured["error"] = scored.agg(F.avg(F.abs(F.col(TARGET) - F.col("predictions")))).first()[0]
+        scored.unpersist()
+        current = measured["r2"] if name == "current" else current
+        gain = None if measured["r2"] is None else measured["r2"] - current
+        rows.append((name, measured["validation_rows"], measured["r2"], measured["error"], gain))
+    columns = "input_set string, validation_orders bigint, validation_r2 double, mean_error_hours double, r2_gain double"
+    return enriched.sparkSession.createDataFrame(rows, columns)
+
+
 def quarterly_backtest(training: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """For each quarter of purchase, the R squared of a forest fitted on earlier deliveries only.
 

@@ -456,26 +456,45 @@ def profile_top_values(df: DataFrame, top: int = 10, salt_buckets: int = 64) ->
 # ---------------------------------------------------------------- pairs
 
 
+def _missing_together(df: DataFrame, cols: list[str]) -> list[list[str]]:
+    """``cols`` in groups of columns that are null in exactly the same rows."""
+    apart = [F.count_if(F.col(a).isNull() != F.col(b).isNull()).alias(f"{a}/{b}") for a, b in column_pairs(cols)]
+    rows = df.agg(*apart).first().asDict() if apart else {}
+    groups: list[list[str]] = []
+    for c in cols:
+        own = next((g for g in groups if rows[f"{g[0]}/{c}"] == 0), None)
+        if own is None:
+            groups.append([c])
+        else:
+            own.append(c)
+    return groups
+
+
 def profile_correlations(df: DataFrame) -> DataFrame:
     """Spearman rank correlation of each pair of numeric columns.
 
-    Each pair uses the rows where both values are present. MLlib ranks the
-    values with a distributed sort (ties get their mean rank) and correlates
-    the ranks; a constant column gives null.
+    Each pair uses the rows where both values are present. Columns that are null in
+    the same rows share those rows with every other column, so MLlib ranks them in one
+    distributed sort (ties get their mean rank); a constant column gives null.
     """
     cols = numeric_columns(df)
-    spark = df.sparkSession
-    rows = []
-    for a, b in column_pairs(cols):
-        both = df.select(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")).dropna()
-        n = both.count()
-        rho = None
-        if n >= 2:
-            vec = VectorAssembler(inputCols=["a", "b"], outputCol="v").transform(both).select("v")
-            value = Correlation.corr(vec, "v", "spearman").head()[0][0, 1]
-            rho = None if math.isnan(value) else float(value)
-        rows.append((a, b, n, rho))
-    return spark.createDataFrame(rows, "column_a string, column_b string, n_pairs bigint, spearman double")
+    groups, found = _missing_together(df, cols), {}
+    for i, first in enumerate(groups):
+        for second in groups[i:]:
+            own = first if second is first else first + second
+            if len(own) < 2:
+                continue
+            present = df.select(*(F.col(c).cast("double").alias(c) for c in own)).dropna()
+            n, matrix = present.count(), None
+            if n >= 2:
+                vectors = VectorAssembler(inputCols=own, outputCol="v").transform(present).select("v")
+                matrix = Correlation.corr(vectors, "v", "spearman").head()[0].toArray()
+            for a, b in column_pairs(own):
+                if (a in first) != (b in first) or second is first:
+                    rho = None if matrix is None else float(matrix[own.index(a), own.index(b)])
+                    found[frozenset((a, b))] = n, None if rho is None or math.isnan(rho) else rho
+    rows = [(a, b, *found[frozenset((a, b))]) for a, b in column_pairs(cols)]
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, n_pairs bigint, spearman double")
 
 
 def profile_associations(df: DataFrame, a: str = "feat_customer_city", b: str = "feat_customer_state") -> DataFrame:

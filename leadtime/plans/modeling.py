@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtime.operators import dataset, explanation, intervals, model, reports
+from leadtime.operators import dataset, explanation, history, intervals, model, reports
 from leadtime.operators.model import ForestSettings
 from leadtime.plans.features import (
     FEATURE_TABLE_CTES,
     SPLIT_CTE,
     TRAINING_CTE,
     build_feature_table,
+    customer_seller_distance,
 )
 from leadtime.plans.data import DeliveryData
 from leadtime.session import run_folder
@@ -108,6 +109,15 @@ def quarterly_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.quarterly_backtest(write_and_reload(spark, training, f"{out}/training"))
 
 
+def enriched_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model-improvement job: forests with travel distance and seller history added, on unseen orders."""
+    out, d = run_folder(spark, "enriched"), DeliveryData(spark, source_dir)
+    training = dataset.training_table(build_feature_table(spark, source_dir, out))
+    travelled = customer_seller_distance(spark, source_dir)
+    enriched = model.enriched_training(training, travelled, history.seller_history(d.purchases, d.order_lines))
+    return model.compare_inputs(write_and_reload(spark, enriched, f"{out}/training"))
+
+
 def open_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forecast job: arrival times of all orders under way, from the saved forest."""
     run = _trained(spark, source_dir)

@@ -16,6 +16,11 @@ PANELS = {
     "orders_by_state",
     "orders_by_state_enriched",
     "late_delivery_rate_by_state",
+    "monthly_actual_vs_estimated",
+    "state_holiday_delivery",
+    "seller_delivery_performance",
+    "category_delivery_hours",
+    "delivery_survival_by_state",
     "monthly_delivery_comparison",
     "profile_overview",
     "profile_columns",
@@ -24,6 +29,10 @@ PANELS = {
     "profile_top_values",
     "profile_missingness",
     "profile_duplicates",
+    "profile_correlations",
+    "profile_associations",
+    "profile_interactions",
+    "profile_alerts",
 }
 
 

@@ -293,3 +293,17 @@ def test_too_few_orders_give_no_window(spark):
     assert intervals.calibrate(scored(8)).first()["half_width_hours"] is None
     assert intervals.calibrate(scored(9)).first()["half_width_hours"] == 8
     assert intervals.arrival_windows(scored(8), intervals.calibrate(scored(8))).first()["latest_hours"] is None
+
+
+def test_travel_distance_explains_hours_that_follow_it(spark):
+    # Made-up orders whose hours depend on the distance only; some distances are unknown.
+    km = "IF(id % 9 = 0, NULL, CAST(id * 37 % 1000 AS double))"
+    columns = [f"CAST(id % 3 AS double) AS {c}" for c in MODEL_INPUTS]
+    rows = spark.range(1500).selectExpr("CAST(id AS string) AS order_id", *columns, f"{km} AS mean_distance_km", f"48 + 0.05D * coalesce({km}, 0D) AS {TARGET}")
+    history = rows.select("order_id", F.lit(None).cast("double").alias("prior_mean_hours"))
+    enriched = model.enriched_training(rows.drop("mean_distance_km"), rows, history)
+    assert enriched.count() == 1500 and enriched.filter("mean_distance_km = -1").count() == 167
+    found = {r.input_set: r for r in model.compare_inputs(enriched, ForestSettings(num_trees=10, max_depth=6)).collect()}
+    assert found["distance"].validation_r2 > 0.8 and found["both"].validation_r2 > 0.8
+    assert found["current"].r2_gain == 0 and found["current"].validation_r2 < 0.1
+    assert found["distance"].r2_gain == found["distance"].validation_r2 - found["current"].validation_r2
