@@ -27,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
+LONG_SPACE_CHARS = 500_000
+_LONG_SPACE = regex.compile(rf"\s{{{LONG_SPACE_CHARS},}}")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -84,8 +86,23 @@ def stitch(chunks: list[tuple[str, list[int], list[int]]], overlap: int) -> Iter
     yield held
 
 
+def _token_ids(encoding: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
+    """The token ids of ``text``, part by part.
+
+    The tokenizer's own pattern search fails on about a million white-space characters in a row. Such a run
+    is one pre-token by the pattern, less its last character if a word follows, and is encoded as that.
+    """
+    at = 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE_CHARS else ():
+        end = run.end() - (run.end() < len(text))
+        yield encoding.encode_ordinary(text[at : run.start()])
+        yield encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    yield encoding.encode_ordinary(text[at:])
+
+
 def _pack(encoding: tiktoken.Encoding, pieces: Iterator[str]) -> bytes:
-    return b"".join(np.array(encoding.encode_ordinary(p), "<u4").tobytes() for p in pieces)
+    return b"".join(np.array(ids, "<u4").tobytes() for p in pieces for ids in _token_ids(encoding, p))
 
 
 def _decode(encoding: tiktoken.Encoding, ids: bytes) -> bytes:

@@ -99,7 +99,7 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int, recall: floa
 
     Nearness is the inner product in double precision; ties go to the smaller
     ``vec_id``, and no query finds its own id. Null, zero and non-finite
-    vectors, and those of another length than most, take no part. Centroids and
+    vectors, and those of another length than most, take no part. Repeated rows count once. Centroids and
     the share to visit are fitted on at most about ``SAMPLE_VECTORS`` vectors;
     every vector is indexed. Of equal vectors only the ``k + 1`` smallest ids
     can be among anyone's neighbours, so no more are indexed, and equal queries
@@ -107,6 +107,7 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int, recall: floa
     """
     spark = vectors.sparkSession
     good = vectors.select("vec_id", "embedding", is_query.alias("is_query")).filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    good = good.dropDuplicates(["vec_id", "embedding"])
     lengths = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     results = "query_id long, rank int, vec_id long, score double"
     if not lengths:

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.functions.joins import broadcast_if_small
+from leadtime.session import run_folder
+from leadtime.sources.sinks import write_and_reload
 
 CHUNK_BYTES = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -56,7 +58,9 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     payload = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha1(payload).alias("_digest"), F.octet_length(payload).alias("_bytes"))
     repeated = digests.filter(F.col("_bytes") >= min_bytes).groupBy("_digest").agg(F.max("page_id").alias("_latest"), F.count("*").alias("_n"))
-    repeated = broadcast_if_small(repeated.filter("_n > 1").select("_digest", "_latest"))
+    # Written first, so that its size check does not hash all payloads once more.
+    folder = run_folder(pages.sparkSession, "revisits")
+    repeated = broadcast_if_small(write_and_reload(pages.sparkSession, repeated.filter("_n > 1").select("_digest", "_latest"), folder))
     marked = pages.withColumn("_digest", F.sha1(payload)).join(repeated, "_digest", "left")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("_latest")), F.col("_latest"))
     return marked.withColumn("refers_to", refers).drop("_digest", "_latest")

@@ -101,6 +101,13 @@ def test_neighbours_against_all_vectors(spark):
     assert neighbours.search_neighbours(rows.limit(0), F.lit(True), k=5).count() == 0
 
 
+def test_repeated_vectors_change_no_neighbours(spark):
+    rng = np.random.default_rng(2)
+    rows = spark.createDataFrame([(i, rng.standard_normal(6).tolist()) for i in range(80)], "vec_id long, embedding array<double>")
+    search = lambda df: sorted(map(tuple, neighbours.search_neighbours(df, F.col("vec_id") % 20 == 0, k=4).collect()))
+    assert search(rows.union(rows)) == search(rows)
+
+
 def test_pipeline_decodes_its_tokens(spark):
     docs = spark.createDataFrame([(1, "Où est l'été?\n"), (2, "")], "doc_id long, text string")
     rows = corpus_pipeline.tokenised(spark, docs, "").collect()
