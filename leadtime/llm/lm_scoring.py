@@ -59,21 +59,33 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 class Lexicon:
-    """Sorted hashes of the most frequent words, with their counts and model ids."""
+    """Hashes of the most frequent words, with their counts and model ids.
+
+    They are ordered by their lowest bits, of which there are several times more values than
+    words, so a word is found in a step or two.
+    """
 
     def __init__(self, frequent: pd.DataFrame, model_words: int):
         ids = np.where(np.arange(len(frequent)) < model_words, np.arange(len(frequent)) + 2, RARE)
-        order = np.argsort(frequent["word"].to_numpy(np.int64))
-        self.words = frequent["word"].to_numpy(np.int64)[order]
-        self.ids, self.counts = ids[order], frequent["n"].to_numpy(np.int64)[order]
+        words = frequent["word"].to_numpy(np.int64)
+        self.mask = (1 << (8 * len(words)).bit_length()) - 1
+        order = np.argsort(words & self.mask, kind="stable")
+        self.first = np.searchsorted((words & self.mask)[order], np.arange(self.mask + 1)).astype(np.int32)
+        self.steps = int(np.bincount(words & self.mask).max(initial=1))
+        # The search may run past the last word, where nothing is listed.
+        pad = lambda values, end: np.concatenate([values[order], np.full(self.steps, end)])
+        self.words, self.ids = pad(words, 0), pad(ids, RARE)
+        self.counts = pad(frequent["n"].to_numpy(np.int64), -1)
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The model id and count of each word; the count is -1 for words not listed."""
-        if not len(self.words):
-            return np.full(len(words), RARE), np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        listed = self.words[at] == words
-        return np.where(listed, self.ids[at], RARE), np.where(listed, self.counts[at], -1)
+        at = self.first[words & self.mask]
+        left = np.flatnonzero(self.words[at] != words)
+        for _ in range(self.steps - 1):
+            at[left] += 1
+            left = left[self.words[at[left]] != words[left]]
+        at[left] = len(self.words) - 1
+        return self.ids[at], self.counts[at]
 
 
 def _with_ends(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

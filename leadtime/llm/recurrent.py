@@ -3,6 +3,8 @@
 Word ids are ordered by frequency and cut into classes of consecutive ids, so
 the probability of a word is that of its class times its own within the class,
 and no step touches the whole vocabulary. Id 0 ends a text and starts the next.
+States, gates and scores hold a column for each word read, so numpy works along
+whole rows.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ STREAMS = 256
 WINDOW = 24
 RATE = 0.06
 BLOCK = 1 << 15
+COLUMNS = 2048  # words scored at a time, so that their scores stay in a core's own cache
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -28,8 +31,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _pick(scores: np.ndarray, targets: np.ndarray, wrong: bool) -> np.ndarray:
     """The log-softmax of one target in each column of ``scores``.
 
-    With ``wrong``, ``scores`` becomes the probabilities less 1 at the targets. Columns are
-    the words, so that maxima and sums run over whole rows at once.
+    With ``wrong``, ``scores`` becomes the probabilities less 1 at the targets.
     """
     at = targets, np.arange(len(targets))
     scores -= scores.max(axis=0)
@@ -42,6 +44,26 @@ def _pick(scores: np.ndarray, targets: np.ndarray, wrong: bool) -> np.ndarray:
     return found - np.log(total)
 
 
+def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, targets: np.ndarray, gradients: tuple | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-likelihood of each target among the rows of ``weights``.
+
+    With ``gradients`` of the weights and the bias, add to them and return that of the states too.
+    """
+    found = np.empty(len(targets), states.dtype)
+    back = np.empty_like(states) if gradients else None
+    for at in range(0, len(targets), COLUMNS):
+        part = slice(at, at + COLUMNS)
+        own = states[:, part]
+        scores = weights @ own + bias[:, None]
+        found[part] = _pick(scores, targets[part], gradients is not None)
+        if gradients:
+            for_weights, for_bias = gradients
+            back[:, part] = weights.T @ scores
+            for_weights += scores @ own.T
+            for_bias += scores.sum(axis=1)
+    return found, back
+
+
 @dataclass
 class RecurrentModel:
     """Parameters by name, and the first id of every class (and the last one's end)."""
@@ -59,44 +81,40 @@ class RecurrentModel:
         small = np.random.default_rng(0)
         draw = lambda *shape: (small.standard_normal(shape) * 0.1).astype(np.float32)
         weights = {
-            "input": draw(len(counts), 3 * state), "state": draw(state, 3 * state),
-            "class": draw(state, len(totals)) * 0, "class_bias": np.log(totals / totals.sum()).astype(np.float32),
+            "input": draw(3 * state, len(counts)), "state": draw(3 * state, state),
+            "class": draw(len(totals), state) * 0, "class_bias": np.log(totals / totals.sum()).astype(np.float32),
             "word": draw(len(counts), state) * 0, "word_bias": np.log(counts + 1.0).astype(np.float32),
         }
         return cls(weights, bounds)
 
     def step(self, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state after reading ``ids``, and what the backward pass needs."""
-        n = state.shape[1]
-        given, kept = self.weights["input"][ids], state @ self.weights["state"]
-        gates = _sigmoid(given[:, : 2 * n] + kept[:, : 2 * n])
-        reset, hold = gates[:, :n], gates[:, n:]
-        new = np.tanh(given[:, 2 * n :] + reset * kept[:, 2 * n :])
-        return new + hold * (state - new), (ids, state, reset, hold, new, kept[:, 2 * n :])
+        n = len(state)
+        given, kept = self.weights["input"][:, ids], self.weights["state"] @ state
+        gates = _sigmoid(given[: 2 * n] + kept[: 2 * n])
+        reset, hold = gates[:n], gates[n:]
+        new = np.tanh(given[2 * n :] + reset * kept[2 * n :])
+        return new + hold * (state - new), (ids, state, reset, hold, new, kept[2 * n :])
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, gradient: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-likelihood of each target; with ``gradient``, add to it and return that of the states."""
-        w, learn, back = self.weights, gradient is not None, None
+        w, part = self.weights, lambda name, words=slice(None): gradient and (gradient[name][words], gradient[f"{name}_bias"][words])
         group = np.searchsorted(self.bounds, targets, side="right") - 1
-        scores = w["class"].T @ states.T + w["class_bias"][:, None]
-        found = _pick(scores, group, learn)
-        if learn:
-            back = scores.T @ w["class"].T
-            gradient["class"] += (scores @ states).T
-            gradient["class_bias"] += scores.sum(axis=1)
+        found, back = _softmax(w["class"], w["class_bias"], states, group, part("class"))
+        # Words of one class are put side by side, so that each class is a slice.
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(len(self.bounds)))
+        states, targets = states[:, order], targets[order]
+        within, within_back = np.zeros_like(found), np.zeros_like(states)
         for c in np.flatnonzero(np.diff(ends)):
-            at, first, last = order[ends[c] : ends[c + 1]], self.bounds[c], self.bounds[c + 1]
-            if last - first == 1:
-                continue
-            own = states[at]
-            scores = w["word"][first:last] @ own.T + w["word_bias"][first:last, None]
-            found[at] += _pick(scores, targets[at] - first, learn)
-            if learn:
-                back[at] += scores.T @ w["word"][first:last]
-                gradient["word"][first:last] += scores @ own
-                gradient["word_bias"][first:last] += scores.sum(axis=1)
+            at, words = slice(ends[c], ends[c + 1]), slice(self.bounds[c], self.bounds[c + 1])
+            if words.stop - words.start > 1:
+                within[at], own = _softmax(w["word"][words], w["word_bias"][words], states[:, at], targets[at] - words.start, part("word", words))
+                if gradient:
+                    within_back[:, at] = own
+        found[order] += within
+        if gradient:
+            back[:, order] += within_back
         return found, back
 
     def log_likelihoods(self, ids: np.ndarray, offsets: np.ndarray, block: int = BLOCK) -> np.ndarray:
@@ -110,20 +128,19 @@ class RecurrentModel:
         order = np.argsort(-lengths, kind="stable")
         starts, falling = offsets[:-1][order], -lengths[order]
         total = np.zeros(len(lengths))
-        state = np.zeros((len(lengths), self.weights["state"].shape[0]), np.float32)
+        state = np.zeros((self.weights["state"].shape[1], len(lengths)), np.float32)
         last = np.full(len(lengths), END)
         states, targets, owners, held = [], [], [], 0
         for at in range(int(lengths.max(initial=0))):
             n = int(np.searchsorted(falling, -at))  # texts with a word at this place
-            state = state[:n]
-            state, _ = self.step(last[:n], state)
+            state, _ = self.step(last[:n], state[:, :n])
             last = ids[starts[:n] + at]
             states.append(state)
             targets.append(last)
             owners.append(n)
             held += n
             if held >= block or at + 1 == -falling[0]:
-                found, _ = self.outputs(np.concatenate(states), np.concatenate(targets))
+                found, _ = self.outputs(np.concatenate(states, axis=1), np.concatenate(targets))
                 place = np.concatenate([np.arange(n) for n in owners])
                 total[: owners[0]] += np.bincount(place, weights=found, minlength=owners[0])
                 states, targets, owners, held = [], [], [], 0
@@ -150,16 +167,16 @@ def train(model: RecurrentModel, parts: Iterable[np.ndarray], rate: float = RATE
         rows = min(max(len(ids) // window, 1), streams)
         shape = rows, -(-len(ids) // rows)
         read, targets = np.resize(np.concatenate([[END], ids[:-1]]), shape), np.resize(ids, shape)
-        state = np.zeros((rows, model.weights["state"].shape[0]), np.float32)
+        state = np.zeros((model.weights["state"].shape[1], rows), np.float32)
         for at in range(0, shape[1], window):
             steps, states = [], []
             for given in read[:, at : at + window].T:
-                state, kept = model.step(given, state * (given != END)[:, None])
+                state, kept = model.step(given, state * (given != END))
                 steps.append(kept)
                 states.append(state)
             gradient = {k: np.zeros_like(v) for k, v in model.weights.items()}
-            _, back = model.outputs(np.concatenate(states), targets[:, at : at + window].T.ravel(), gradient)
-            _backward(model, steps, back.reshape(len(steps), rows, -1), gradient)
+            _, back = model.outputs(np.concatenate(states, axis=1), targets[:, at : at + window].T.ravel(), gradient)
+            _backward(model, steps, back.reshape(-1, len(steps), rows), gradient)
             updates += 1
             for k, g in gradient.items():
                 g /= rows
@@ -172,18 +189,18 @@ def train(model: RecurrentModel, parts: Iterable[np.ndarray], rate: float = RATE
 
 def _backward(model: RecurrentModel, steps: list[tuple], back: np.ndarray, gradient: dict) -> None:
     """Carry the states' gradients back through the steps of a window."""
-    later, read, found = np.zeros_like(back[0]), [], []
-    for (ids, state, reset, hold, new, kept), own in zip(reversed(steps), back[::-1]):
-        later = later + own
+    n, later = len(back), np.zeros_like(back[:, 0])
+    found = np.empty((3 * n, *back.shape[1:]), back.dtype)
+    for at in reversed(range(len(steps))):
+        ids, state, reset, hold, new, kept = steps[at]
+        later = later + back[:, at]
         for_new = later * (1 - hold) * (1 - new * new)
         for_reset = for_new * kept * reset * (1 - reset)
         for_hold = later * (state - new) * hold * (1 - hold)
-        for_state = np.concatenate([for_reset, for_hold, for_new * reset], axis=1)
-        gradient["state"] += state.T @ for_state
-        read.append(ids)
-        found.append(np.concatenate([for_reset, for_hold, for_new], axis=1))
-        later = (later * hold + for_state @ model.weights["state"].T) * (ids != END)[:, None]
-    read, found = np.concatenate(read), np.concatenate(found)
-    order = np.argsort(read, kind="stable")
-    words, starts = np.unique(read[order], return_index=True)
-    gradient["input"][words] += np.add.reduceat(found[order], starts)
+        for_state = np.concatenate([for_reset, for_hold, for_new * reset])
+        gradient["state"] += for_state @ state.T
+        found[: 2 * n, at], found[2 * n :, at] = for_state[: 2 * n], for_new
+        later = (later * hold + model.weights["state"].T @ for_state) * (ids != END)
+    read = np.concatenate([ids for ids, *_ in steps])
+    for own, values in zip(gradient["input"], found.reshape(3 * n, -1)):
+        own += np.bincount(read, values, minlength=len(own))

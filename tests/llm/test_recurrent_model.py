@@ -12,19 +12,19 @@ from leadtime.llm.recurrent import END, RecurrentModel, train
 def plain_log_likelihood(model: RecurrentModel, ids: list[int]) -> float:
     """Read one word after another, with the whole softmax written out."""
     w = {k: v.astype(float) for k, v in model.weights.items()}
-    size = len(w["state"])
+    size = w["state"].shape[1]
     state, last, total = [0.0] * size, END, 0.0
     sigmoid = lambda x: 1 / (1 + math.exp(-x))
     for word in ids:
-        given = w["input"][last]
-        kept = [sum(state[i] * w["state"][i][j] for i in range(size)) for j in range(3 * size)]
+        given = w["input"][:, last]
+        kept = [sum(state[i] * w["state"][j][i] for i in range(size)) for j in range(3 * size)]
         after = []
         for j in range(size):
             reset, hold = sigmoid(given[j] + kept[j]), sigmoid(given[size + j] + kept[size + j])
             new = math.tanh(given[2 * size + j] + reset * kept[2 * size + j])
             after.append(hold * state[j] + (1 - hold) * new)
         state, last = after, word
-        by_class = [math.exp(sum(s * x for s, x in zip(state, w["class"][:, c])) + w["class_bias"][c]) for c in range(len(w["class_bias"]))]
+        by_class = [math.exp(sum(s * x for s, x in zip(state, w["class"][c])) + w["class_bias"][c]) for c in range(len(w["class_bias"]))]
         by_word = [math.exp(sum(s * x for s, x in zip(state, own)) + bias) for own, bias in zip(w["word"], w["word_bias"])]
         group = max(c for c in range(len(by_class)) if model.bounds[c] <= word)
         own_class = by_word[model.bounds[group] : model.bounds[group + 1]]

@@ -195,14 +195,14 @@ def test_recurrent_gradients_match_differences():
     ids = rng.integers(0, 10, (3, 7))
 
     def loss(gradient=None):
-        state, steps, states = np.zeros((3, 4)), [], []
+        state, steps, states = np.zeros((4, 3)), [], []
         for t in range(6):
-            state, kept = model.step(ids[:, t], state * (ids[:, t] != recurrent.END)[:, None])
+            state, kept = model.step(ids[:, t], state * (ids[:, t] != recurrent.END))
             steps.append(kept)
             states.append(state)
-        found, back = model.outputs(np.concatenate(states), ids[:, 1:].T.ravel(), gradient)
+        found, back = model.outputs(np.concatenate(states, axis=1), ids[:, 1:].T.ravel(), gradient)
         if gradient is not None:
-            recurrent._backward(model, steps, back.reshape(6, 3, -1), gradient)
+            recurrent._backward(model, steps, back.reshape(-1, 6, 3), gradient)
         return -found.sum()
 
     gradient = {k: np.zeros_like(v) for k, v in model.weights.items()}
