@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadtime.operators import drift, spelling, summaries, survival, volume
+from leadtime.operators import drift, nearest, spelling, summaries, survival, volume
 from leadtime.plans import outlook, places
 from leadtime.plans import profile as pr
 from tests.compare import assert_same_rows
@@ -18,6 +18,7 @@ CASES = {
     "seller_history_at_purchase": (outlook.seller_history_at_purchase, outlook.SELLER_HISTORY_AT_PURCHASE_SQL),
     "misspelled_holiday_cities": (places.misspelled_holiday_cities, places.MISSPELLED_HOLIDAY_CITIES_SQL),
     "zip_prefix_places": (places.zip_prefix_places, places.ZIP_PREFIX_PLACES_SQL),
+    "nearest_seller_gap": (places.nearest_seller_gap, places.NEAREST_SELLER_GAP_SQL),
     "feature_drift": (pr.feature_drift, pr.FEATURE_DRIFT_SQL),
 }
 
@@ -43,6 +44,24 @@ def test_survival_without_open_orders_is_the_share_delivered_later(spark):
     assert found == {d: pytest.approx(sum(x > d for x in days) / len(days)) for d in set(days)}
 
 
+def test_nearest_points_across_cells_poles_and_the_date_line(spark):
+    rng = np.random.default_rng(4)
+    spread = lambda n: np.column_stack([rng.uniform(-90, 90, n), rng.uniform(-180, 180, n)])
+    close = lambda n: np.column_stack([rng.normal(-23, 0.4, n), rng.normal(-46, 0.4, n)])
+    edges = np.array([[0, 180], [0, -180], [0, 0], [90, 5], [-90, 7], [-23.0, -46.0], [-23.0, -46.0]])
+    places, points = np.concatenate([spread(60), close(60), edges]), np.concatenate([spread(40), close(90), edges])
+    kinds = lambda rows: ["ab"[i % 2] for i in range(len(rows))]
+    rows = lambda found: [(i, k, float(a), float(b)) for i, (k, (a, b)) in enumerate(zip(kinds(found), found))]
+    asked, known = (spark.createDataFrame(rows(x), "id int, kind string, lat double, lng double") for x in (places, points))
+    alone = spark.createDataFrame([(999, "c", 1.0, 1.0)], asked.schema)  # nothing of its kind is known
+    found = {r.id: r.nearest_km for r in nearest.nearest_km(asked.union(alone), known, ["id", "kind"], "kind").collect()}
+    unit = lambda x: np.stack([np.cos(x[:, 0]) * np.cos(x[:, 1]), np.cos(x[:, 0]) * np.sin(x[:, 1]), np.sin(x[:, 0])], axis=1)
+    chords = np.linalg.norm(unit(np.radians(places))[:, None] - unit(np.radians(points))[None], axis=2)
+    same = np.array(kinds(places))[:, None] == np.array(kinds(points))[None]
+    least = 2 * 6371 * np.arcsin(np.minimum(np.where(same, chords, 2).min(axis=1) / 2, 1))
+    assert found == {i: pytest.approx(km, abs=1e-3) for i, km in enumerate(least)}
+
+
 def edits(a: str, b: str) -> int:
     """0 for equal texts, 1 for one edit, 2 for more, by trying every edit."""
     letters = set(b) | {""}
