@@ -4,12 +4,16 @@ URLs that the rules allow or block train one variable-order Markov model each.
 A URL without a rule is judged by the difference of the two log-likelihoods a
 character. The cut between allowing and blocking is the one that best separates
 ruled URLs that the models have not seen.
+
+Counts, contexts and their likelihoods stay in Spark tables. What a character adds
+to a score depends on itself and the five before it only, so it is worked out once
+for each such run of characters, and URLs ask for it in batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,13 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.sampling import share_of
+from leadtime.session import run_folder
+from leadtime.sources.sinks import write_and_reload
 
 ORDERS = 6  # contexts of 0 to 5 characters
-ORDER_BIT = 48  # above the six characters of the longest key
-NO_KEY = np.iinfo(np.int64).max
 SMOOTHING = 1.0
 CALIBRATION_SHARE = 0.2
 SCORE_STEPS = 1000
+BATCH_BITS = 12  # a batch has up to 4,096 different URLs
+SIDES = ("allow", "block")
+ADDED = ("host", "path", "rule", "score", "verdict")
 
 Rule = tuple[str, str, str]
 
@@ -51,93 +58,99 @@ def match_rule(rules: list[Rule]) -> Column:
     return found
 
 
-def _keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every order and every character of every text, its context and itself as one number; and the text it is in.
+def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every character of every text with the five before it, as one number; and the text it is in.
 
-    The character is the lowest byte, so a key shifted by eight bits is its context's.
+    The character is the lowest byte. Zeros stand before the start of a text.
     """
     gap = b"\0" * (ORDERS - 1)
     buf = np.frombuffer(b"".join(gap + t for t in texts), np.uint8).astype(np.int64)
     lengths = np.array([len(t) for t in texts], np.int64)
     owner = np.repeat(np.arange(len(texts)), lengths)
     at = np.arange(len(owner)) + (owner + 1) * len(gap)
-    keys, read = np.empty((ORDERS, len(at)), np.int64), np.zeros(len(at), np.int64)
-    for order in range(ORDERS):
-        read |= buf[at - order] << (8 * order)
-        keys[order] = read | (order << ORDER_BIT)
-    return keys, owner
-
-
-def _look_up(table: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The counts of ``keys`` by verdict; those not in the sorted table get its last column, which is zero."""
-    at = np.searchsorted(table, keys)
-    at[table[at] != keys] = len(table) - 1
-    return counts[:, at]
-
-
-@dataclass(frozen=True)
-class UrlModels:
-    """Exact counts by verdict (allow, block) of characters after their contexts, and of the contexts; and the cut."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    context_counts: np.ndarray
-    cut: float = 0.0
-
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray) -> UrlModels:
-        """Models from distinct keys and their counts, a row a verdict."""
-        order = np.argsort(keys)
-        keys, counts = np.append(keys[order], NO_KEY), np.pad(counts[:, order], ((0, 0), (0, 1)))
-        # Weigh both verdicts alike, or characters new to both would count against the more frequent one.
-        letters = counts[:, keys < 1 << ORDER_BIT].sum(axis=1)
-        counts = counts * (letters.mean() / np.maximum(letters, 1))[:, None]
-        contexts, first = np.unique(keys >> 8, return_index=True)
-        return cls(keys, counts, contexts, np.add.reduceat(counts, first, axis=1))
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Mean log-likelihood difference a character, 0 for an empty text."""
-        keys, owner = _keys(texts)
-        shared, chances = np.full(len(owner), 1 / 256), [np.full(len(owner), 1 / 256) for _ in self.counts]
-        for wanted in keys:
-            both_counts = _look_up(self.keys, self.counts, wanted)
-            context_counts = _look_up(self.contexts, self.context_counts, wanted >> 8)
-            below = shared
-            shared = (both_counts.sum(axis=0) + SMOOTHING * below) / (context_counts.sum(axis=0) + SMOOTHING)
-            for i in range(len(chances)):
-                # Where one verdict has no such context, both models expect what all URLs show.
-                expected = chances[i] * shared / below
-                chances[i] = (both_counts[i] + SMOOTHING * expected) / (context_counts[i] + SMOOTHING)
-        total = np.bincount(owner, weights=np.log(chances[0]) - np.log(chances[1]), minlength=len(texts))
-        return total / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-
-
-def _text(host: Column, path: Column) -> Column:
-    return F.concat(host, path).cast("binary")
-
-
-def learn_models(ruled: DataFrame) -> UrlModels:
-    """Models from rows with ``host``, ``path`` and ``verdict``.
-
-    All rows count. What comes to the driver is one row for each distinct run of
-    up to six characters, so it grows with the variety of the URLs, not their number.
-    """
-    spark = ruled.sparkSession
-    rows = ruled.select(_text(F.col("host"), F.col("path")).alias("text"), (F.col("verdict") == "block").cast("int").alias("blocked"), (share_of("host", "path", seed=2) < CALIBRATION_SHARE).alias("held"))
+    return reduce(np.bitwise_or, (buf[at - back] << (8 * back) for back in range(ORDERS)), np.zeros(len(at), np.int64)), owner
+
+
+def _texts(urls: pd.DataFrame) -> list[bytes]:
+    return [(host + path).encode() for host, path in zip(urls["host"], urls["path"])]
+
+
+def _ending(run: Column | str, characters: int) -> Column:
+    """The last ``characters`` of a run."""
+    return F.col(run).bitwiseAND((1 << 8 * characters) - 1)
+
+
+def count_runs(urls: DataFrame) -> DataFrame:
+    """``run`` with how often it occurs in the URLs that rules ``allow`` and ``block``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for blocked, texts in batch.groupby("blocked")["text"]:
-                keys, n = np.unique(_keys(texts.tolist())[0], return_counts=True)
-                yield pd.DataFrame({"key": keys, "allow": n * (1 - blocked), "block": n * blocked})
+            runs, owner = _runs(_texts(batch))
+            found, at = np.unique(runs, return_inverse=True)
+            n, blocked = batch["pages"].to_numpy()[owner], (batch["known"] == "block").to_numpy()[owner]
+            add = lambda values: np.bincount(at, values, len(found)).astype(np.int64)
+            yield pd.DataFrame({"run": found, "allow": add(n * ~blocked), "block": add(n * blocked)})
+
+    counted = urls.select("host", "path", "known", "pages").mapInPandas(count, "run long, allow long, block long")
+    return counted.groupBy("run").agg(*(F.sum(c).alias(c) for c in SIDES))
+
+
+def weigh_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``run`` with ``weight``: the log-likelihood of its last character if allowed less that if blocked.
+
+    ``runs`` are distinct. From no context to five characters, each order smooths its own counts with
+    what the order below expects. A run has at most 256 longer ones, so no join meets a hot key.
+    """
+    total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SIDES)).first()
+    # Weigh both verdicts alike, or characters new to both would count against the more frequent one.
+    scale = {c: sum(total) / 2 / max(total[c], 1) for c in SIDES}
+    below = None
+    for size in range(1, ORDERS + 1):
+        own = counts.groupBy(_ending("run", size).alias("run")).agg(*((F.sum(c) * scale[c]).alias(f"n_{c}") for c in SIDES))
+        context = own.groupBy(F.shiftright("run", 8).alias("context")).agg(*(F.sum(f"n_{c}").alias(f"all_{c}") for c in SIDES))
+        asked = runs.select(_ending("run", size).alias("run")).distinct()
+        asked = asked.withColumns({"context": F.shiftright("run", 8), "ending": _ending("run", size - 1)})
+        if below is None:
+            asked = asked.withColumns({c: F.lit(1 / 256) for c in ("below", *(f"below_{c}" for c in SIDES))})
+        else:
+            asked = asked.join(below, "ending")
+        found = asked.join(own, "run", "left").join(context, "context", "left").fillna(0.0)
+        smooth = lambda n, n_all, expected: (n + SMOOTHING * expected) / (n_all + SMOOTHING)
+        both = smooth(F.col("n_allow") + F.col("n_block"), F.col("all_allow") + F.col("all_block"), F.col("below"))
+        # Where one verdict has no such context, both models expect what all URLs show.
+        chance = {c: smooth(F.col(f"n_{c}"), F.col(f"all_{c}"), F.col(f"below_{c}") * F.col("both") / F.col("below")) for c in SIDES}
+        found = found.withColumn("both", both).select("run", "both", *(chance[c].alias(c) for c in SIDES))
+        below = found.select(F.col("run").alias("ending"), F.col("both").alias("below"), *(F.col(c).alias(f"below_{c}") for c in SIDES))
+    return found.select("run", (F.log("allow") - F.log("block")).alias("weight"))
+
+
+def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """``urls`` with ``score``, the mean weight of their characters; 0 for an empty URL.
+
+    A batch asks for each of its runs once, so that a run found in all URLs is sent once a batch.
+    """
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for batch, own in rows.groupby("batch"):
+                yield pd.DataFrame({"run": np.unique(_runs(_texts(own))[0])}).assign(batch=batch)
+
+    def add(own: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        runs, owner = _runs(_texts(own))
+        weights = weights.drop_duplicates("run").sort_values("run")
+        found = weights["weight"].to_numpy()[np.searchsorted(weights["run"].to_numpy(), runs)] if len(runs) else np.zeros(0)
+        sums, lengths = np.bincount(owner, found, len(own)), np.bincount(owner, minlength=len(own))
+        return own.assign(score=sums / np.maximum(lengths, 1))
+
+    spark = urls.sparkSession
+    asked = urls.select("batch", "host", "path").mapInPandas(ask, "run long, batch long")
+    asked = write_and_reload(spark, asked, run_folder(spark, "url_runs"))
+    weights = asked.join(weigh_runs(asked.select("run").distinct(), counts), "run")
+    return urls.groupBy("batch").cogroup(weights.groupBy("batch")).applyInPandas(add, f"{_schema(urls)}, score double")
 
-    counted = rows.filter("NOT held").select("text", "blocked").mapInPandas(count, "key long, allow long, block long")
-    table = counted.groupBy("key").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).toPandas()
-    models = UrlModels.of(table["key"].to_numpy(np.int64), table[["allow", "block"]].to_numpy(float).T)
-    score = score_urls(models, spark)
-    steps = rows.filter("held").groupBy("blocked", F.round(score("text") * SCORE_STEPS).cast("long").alias("step")).count().toPandas()
-    return replace(models, cut=_best_cut(steps) / SCORE_STEPS)
+
+def _schema(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
 
 
 def _best_cut(steps: pd.DataFrame) -> float:
@@ -153,17 +166,6 @@ def _best_cut(steps: pd.DataFrame) -> float:
     return float(edges[best] + above) / 2
 
 
-def score_urls(models: UrlModels, spark):
-    """A column function: the score of a URL's host and path as bytes."""
-    sent = spark.sparkContext.broadcast(models)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(sent.value.scores(texts.tolist()))
-
-    return score
-
-
 def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block).
 
@@ -172,9 +174,21 @@ def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     If the rules decide no URL, all others are allowed. Columns of the same
     names are replaced.
     """
+    spark = pages.sparkSession
     ruled = with_parts(pages).withColumn("_rule", match_rule(rules))
-    models = learn_models(ruled.filter("_rule IS NOT NULL").select("host", "path", "_rule.verdict"))
-    score = score_urls(models, pages.sparkSession)
-    judged = F.when(F.col("score") >= models.cut, "allow").otherwise("block")
-    scored = ruled.withColumn("score", score(_text(F.col("host"), F.col("path"))))
-    return scored.withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", judged)}).drop("_rule")
+    # Equal URLs are judged once, and count as often as they occur.
+    urls = ruled.groupBy("host", "path", F.col("_rule.verdict").alias("known")).agg(F.count(F.lit(1)).alias("pages"))
+    held = share_of("host", "path", seed=2) < CALIBRATION_SHARE
+    urls = urls.withColumns({"held": held, "batch": F.shiftright(F.monotonically_increasing_id(), BATCH_BITS)})
+    urls = write_and_reload(spark, urls, run_folder(spark, "urls"))
+    counts = count_runs(urls.filter("known IS NOT NULL AND NOT held"))
+    counts = write_and_reload(spark, counts, run_folder(spark, "url_counts"))
+    scores = write_and_reload(spark, score_urls(urls, counts), run_folder(spark, "url_scores"))
+    blocked, step = (F.col("known") == "block").cast("int").alias("blocked"), F.round(F.col("score") * SCORE_STEPS).cast("long").alias("step")
+    steps = scores.filter("held AND known IS NOT NULL").groupBy(blocked, step).agg(F.sum("pages").alias("count"))
+    cut = _best_cut(steps.toPandas()) / SCORE_STEPS
+    judged = F.when(F.col("score") >= cut, "allow").otherwise("block")
+    scored = ruled.drop("score").join(scores.select("host", "path", "score"), ["host", "path"])
+    scored = scored.withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", judged)})
+    kept = [c for c in pages.columns if c.lower() not in ADDED]
+    return scored.select(*(F.col(f"`{c}`") for c in kept), *ADDED)

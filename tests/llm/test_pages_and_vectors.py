@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,6 +41,44 @@ def test_url_models_generalise(spark):
     assert all(r.verdict == ("allow" if r.page_id % 2 else "block") for r in judged.collect())
 
 
+def test_url_scores_against_plain_counts(spark):
+    rng = np.random.default_rng(5)
+    made_up = lambda n: "".join(rng.choice(list("abé/."), n))
+    urls = [f"http://{made_up(3)}.{'org' if i % 3 else 'com' if i % 2 else 'net'}/{made_up(i % 9)}" for i in range(90)]
+    urls += [urls[1]] * 40 + [None, "", "no address", "http://", "http://x.net/" + "ab" * 5000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [("allow", "org", "/"), ("block", "com", "/")]
+    parts = url_filter.with_parts(pages).withColumn("held", url_filter.share_of("host", "path", seed=2) < url_filter.CALIBRATION_SHARE)
+    learned = [(r.host + r.path, int(".com/" in r.url)) for r in parts.filter("NOT held").collect() if r.host.endswith((".org", ".com"))]
+    seen = Counter()
+    for text, side in learned:
+        text = b"\0" * 5 + text.encode()
+        for at in range(5, len(text)):
+            seen.update((side, text[at - back : at], text[at : at + 1]) for back in range(6))
+    total = [sum(n for (side, before, _), n in seen.items() if side == own and not before) for own in (0, 1)]
+    contexts = Counter()
+    for (side, before, _), n in seen.items():
+        contexts[side, before] += n
+
+    def score(text: bytes) -> float:
+        text, found = b"\0" * 5 + text, []
+        for at in range(5, len(text)):
+            shared, chances = 1 / 256, [1 / 256, 1 / 256]
+            for back in range(6):
+                before, own = text[at - back : at], text[at : at + 1]
+                weigh = lambda side, n: n * sum(total) / 2 / total[side]
+                n, every = [weigh(s, seen[s, before, own]) for s in (0, 1)], [weigh(s, contexts[s, before]) for s in (0, 1)]
+                last, shared = shared, (sum(n) + shared) / (sum(every) + 1)
+                chances = [(n[s] + chances[s] * shared / last) / (every[s] + 1) for s in (0, 1)]
+            found.append(np.log(chances[0] / chances[1]))
+        return float(np.mean(found)) if found else 0.0
+
+    rows = url_filter.filter_urls(pages, rules).collect()
+    assert sorted(r.page_id for r in rows) == list(range(len(urls)))
+    for row in rows:
+        assert row.score == pytest.approx(score((row.host + row.path).encode()), abs=1e-9)
+
+
 def test_url_models_keep_many_different_hosts_apart(spark):
     # Invented addresses: each verdict has its own words, between random letters.
     rng = np.random.default_rng(1)
