@@ -100,7 +100,9 @@ def weigh_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``runs`` are distinct. From no context to five characters, each order smooths its own counts with
     what the order below expects. A run has at most 256 longer ones, so no join meets a hot key.
+    Each order is written, which keeps the plans small.
     """
+    spark, folder = runs.sparkSession, run_folder(runs.sparkSession, "url_weights")
     total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SIDES)).first()
     # Weigh both verdicts alike, or characters new to both would count against the more frequent one.
     scale = {c: sum(total) / 2 / max(total[c], 1) for c in SIDES}
@@ -120,6 +122,7 @@ def weigh_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
         # Where one verdict has no such context, both models expect what all URLs show.
         chance = {c: smooth(F.col(f"n_{c}"), F.col(f"all_{c}"), F.col(f"below_{c}") * F.col("both") / F.col("below")) for c in SIDES}
         found = found.withColumn("both", both).select("run", "both", *(chance[c].alias(c) for c in SIDES))
+        found = write_and_reload(spark, found, f"{folder}/{size}")
         below = found.select(F.col("run").alias("ending"), F.col("both").alias("below"), *(F.col(c).alias(f"below_{c}") for c in SIDES))
     return found.select("run", (F.log("allow") - F.log("block")).alias("weight"))
 
