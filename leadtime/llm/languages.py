@@ -49,7 +49,8 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of one to three letters in a text, and their counts.
 
     Letters are lower-cased; every run of other characters is one gap, which
-    marks the start and end of words. A gram is packed into 21 bits a letter.
+    marks the start and end of words. A gram is packed into 21 bits a letter. A gap
+    packs to 0, so the first letters of a word count once more as the gram without it.
     """
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for at in range(0, len(text or ""), BLOCK_CHARS):
