@@ -1,7 +1,7 @@
 """Alerts for overdue orders, raised while purchases arrive.
 
-The clock is the latest purchase time received so far. Every order is filed under the day on which its alert
-falls due, so a batch reads only the days that the clock has passed since the batch before.
+The clock is the latest purchase time received so far. Every order is filed under the month in which its alert
+falls due, so a batch reads only the months that the clock has met since the batch before.
 Each batch writes its orders, clock and alerts under its own id: a batch replayed after a stop replaces them.
 """
 
@@ -16,7 +16,7 @@ from leadtime.sources import ingest
 from leadtime.sources.ingest import with_ctes
 from leadtime.streaming.jobs import StreamFolders, _finish, _folders, _start, raw_stream
 
-FILED = "order_id string, customer_id string, bought timestamp_ntz, alert_time timestamp_ntz, undelivered boolean, batch_id bigint, due_day date"
+FILED = "order_id string, customer_id string, bought timestamp_ntz, alert_time timestamp_ntz, undelivered boolean, batch_id bigint, due_month date"
 CLOCK = "clock timestamp_ntz, batch_id bigint"
 ALERTS = "order_id string, customer_id string, alert_time timestamp_ntz, batch_id bigint"
 
@@ -27,7 +27,7 @@ def due_orders(purchases: DataFrame) -> DataFrame:
     delivered = F.col("order_delivered_customer_date")
     return purchases.select(
         "order_id", "customer_id", F.col("order_purchase_timestamp").alias("bought"), alert_time.alias("alert_time"),
-        F.coalesce(delivered >= alert_time, is_under_way()).alias("undelivered"), F.to_date(alert_time).alias("due_day"),
+        F.coalesce(delivered >= alert_time, is_under_way()).alias("undelivered"), F.trunc(F.to_date(alert_time), "month").alias("due_month"),
     )
 
 
@@ -44,7 +44,9 @@ def overdue_alert_stream(
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("due_day").parquet(f"{filed}/batch_id={batch_id}")
+        # Gathered by month first: every task would otherwise write a file for each of its months.
+        by_month = batch.repartition("due_month")
+        by_month.write.mode("overwrite").partitionBy("due_month").parquet(f"{filed}/batch_id={batch_id}")
         orders = session.read.schema(FILED).parquet(filed)
         latest = lambda rows, column: rows.agg(F.max(column).cast("string")).first()[0]
         # One row a batch.
@@ -53,8 +55,8 @@ def overdue_alert_stream(
         clock = session.range(1).select(F.lit(now).cast("timestamp_ntz").alias("clock"))
         clock.write.mode("overwrite").parquet(f"{clocks}/batch_id={batch_id}")
         at = lambda text: F.lit(text).cast("timestamp_ntz")
-        passed = (F.col("due_day") >= F.to_date(at(earlier))) & (F.col("alert_time") > at(earlier))
-        due = (F.col("due_day") <= F.to_date(at(now))) & (F.col("alert_time") <= at(now))
+        passed = (F.col("due_month") >= F.trunc(F.to_date(at(earlier)), "month")) & (F.col("alert_time") > at(earlier))
+        due = (F.col("due_month") <= F.to_date(at(now))) & (F.col("alert_time") <= at(now))
         new = F.coalesce(passed, F.lit(False)) | (F.col("batch_id") == batch_id)
         raised = orders.filter(due & new & F.col("undelivered")).select("order_id", "customer_id", "alert_time")
         raised.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")

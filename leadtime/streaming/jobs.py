@@ -1,8 +1,9 @@
 """Structured Streaming jobs over raw export files as they arrive.
 
 Each job reads new Parquet files of one raw table from a folder (files whose
-names start with the table name), keeps its progress and its state in a
-checkpoint folder, and writes to sinks that tolerate restarts:
+names start with the table name, or part files in folders named so), keeps its
+progress and its state in a checkpoint folder, and writes to sinks that tolerate
+restarts:
 
 * the typed purchases and the quarantine use the file sink, whose commit log
   makes every micro-batch appear exactly once;
@@ -47,11 +48,14 @@ class StreamFolders:
 def raw_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New Parquet files ``<name>*.parquet`` in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """New Parquet files of one table in ``folder``, with the declared schema.
+
+    ``<name>*.parquet`` may be a file or, as Spark writes tables, a folder of part files.
+    """
+    reader = spark.readStream.schema(RAW[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _finish(query: StreamingQuery) -> None:

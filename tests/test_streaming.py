@@ -124,3 +124,23 @@ def test_one_alert_for_each_overdue_order(spark, duck, arrivals):
     assert 0 < len(raised[0]) < len(raised[1]) < len(raised[2])
     assert raised[0] <= raised[1] <= raised[2]
     assert_same_rows(alerts.read_alerts(spark, folders), duck, alerts.OVERDUE_ORDER_ALERTS_SQL)
+
+
+@pytest.fixture(scope="module")
+def foldered(sf_dir, tmp_path_factory):
+    """The raw tables as Spark writes them: every table a folder of part files."""
+    base = tmp_path_factory.mktemp("foldered")
+    for name in ("purchases", "order_lines", "buyers", "holidays"):
+        (base / f"{name}.parquet").mkdir()
+        _split(sf_dir, name, 2, str(base / f"{name}.parquet"))
+        for path in (base / f"{name}.parquet").iterdir():
+            path.rename(path.with_name(path.name.replace(name, "part")))
+    return str(base)
+
+
+def test_overdue_alerts_from_folders_of_part_files(spark, duck, foldered):
+    found = alerts.overdue_order_alerts(spark, foldered)
+    assert_same_rows(found, duck, alerts.OVERDUE_ORDER_ALERTS_SQL)
+    filed = found.inputFiles()[0].split("/alerts/")[0] + "/filed/batch_id=0"
+    files = spark.read.parquet(filed).inputFiles()
+    assert len(files) == spark.read.parquet(filed).select("due_month").distinct().count()
