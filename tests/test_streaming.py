@@ -16,6 +16,7 @@ import pytest
 from leadtime.operators import holidays as hol
 from leadtime.operators import orders as ord_ops
 from leadtime.plans.data import DeliveryData
+from leadtime.plans.features import CUSTOMER_HOLIDAY_IMPACT_SQL
 from leadtime.streaming import alerts, jobs
 from tests.compare import assert_same_rows, rows_of
 
@@ -144,3 +145,7 @@ def test_overdue_alerts_from_folders_of_part_files(spark, duck, foldered):
     filed = found.inputFiles()[0].split("/alerts/")[0] + "/filed/batch_id=0"
     files = spark.read.parquet(filed).inputFiles()
     assert len(files) == spark.read.parquet(filed).select("due_month").distinct().count()
+
+
+def test_customer_impact_from_folders_of_part_files(spark, duck, foldered):
+    assert_same_rows(jobs.stream_customer_holiday_impact(spark, foldered), duck, CUSTOMER_HOLIDAY_IMPACT_SQL)
