@@ -149,3 +149,7 @@ def test_overdue_alerts_from_folders_of_part_files(spark, duck, foldered):
 
 def test_customer_impact_from_folders_of_part_files(spark, duck, foldered):
     assert_same_rows(jobs.stream_customer_holiday_impact(spark, foldered), duck, CUSTOMER_HOLIDAY_IMPACT_SQL)
+
+
+def test_monthly_volume_from_folders_of_part_files(spark, duck, foldered):
+    assert_same_rows(jobs.stream_monthly_order_volume(spark, foldered), duck, jobs.STREAM_MONTHLY_ORDER_VOLUME_SQL)
