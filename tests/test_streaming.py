@@ -153,3 +153,7 @@ def test_customer_impact_from_folders_of_part_files(spark, duck, foldered):
 
 def test_monthly_volume_from_folders_of_part_files(spark, duck, foldered):
     assert_same_rows(jobs.stream_monthly_order_volume(spark, foldered), duck, jobs.STREAM_MONTHLY_ORDER_VOLUME_SQL)
+
+
+def test_item_features_from_folders_of_part_files(spark, duck, foldered):
+    assert_same_rows(jobs.stream_order_item_features(spark, foldered), duck, jobs.STREAM_ORDER_ITEM_FEATURES_SQL)
