@@ -17,6 +17,7 @@ from leadtime.operators import holidays as hol
 from leadtime.operators import orders as ord_ops
 from leadtime.plans.data import DeliveryData
 from leadtime.plans.features import CUSTOMER_HOLIDAY_IMPACT_SQL
+from leadtime.plans.ingestion import INGEST_PURCHASES_SQL
 from leadtime.streaming import alerts, jobs
 from tests.compare import assert_same_rows, rows_of
 
@@ -157,3 +158,7 @@ def test_monthly_volume_from_folders_of_part_files(spark, duck, foldered):
 
 def test_item_features_from_folders_of_part_files(spark, duck, foldered):
     assert_same_rows(jobs.stream_order_item_features(spark, foldered), duck, jobs.STREAM_ORDER_ITEM_FEATURES_SQL)
+
+
+def test_purchase_ingest_from_folders_of_part_files(spark, duck, foldered):
+    assert_same_rows(jobs.stream_purchase_ingest(spark, foldered), duck, INGEST_PURCHASES_SQL)
