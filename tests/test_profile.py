@@ -166,3 +166,20 @@ def test_missingness_of_many_rows(spark):
     found = {(r.column_a, r.column_b): r for r in profiling.profile_missingness(rows).collect()}
     assert found["a", "b"].both_missing == 100_000 and abs(found["a", "b"].nullity_correlation) < 1e-12
     assert abs(found["a", "c"].nullity_correlation - 1) < 1e-12
+
+
+@pytest.mark.parametrize("broadcast", [0, 200_000])
+def test_correlations_of_columns_with_gaps_and_ties(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(profiling, "BROADCAST_RANKS", broadcast)
+    number = F.col("id").cast("double")
+    rows = spark.range(3000).select(
+        (number * 7919 % 3001).alias("a"), F.when(F.col("id") % 5 > 0, F.col("id") % 40).alias("b"),
+        F.when(F.col("id") % 3 > 0, number * number % 977).alias("c"), F.lit(1.0).alias("same"),
+    )
+    table, found = rows.toPandas(), profiling.profile_correlations(rows).collect()
+    assert len(found) == 6
+    for r in found:
+        both = table[[r.column_a, r.column_b]].dropna()
+        assert r.n_pairs == len(both)
+        wanted = None if "same" in (r.column_a, r.column_b) else both.rank().corr().iloc[0, 1]
+        assert r.spearman == (wanted if wanted is None else pytest.approx(wanted, abs=1e-12))
