@@ -81,6 +81,8 @@ def apply_batch(
         (
             rows.withColumn("bucket", order_bucket(F.col("order_id"), buckets))
             .withColumn("batch_id", F.lit(batch_id))
+            # Gathered by bucket first: every task would otherwise write a file for each bucket.
+            .repartition(buckets, "bucket")
             .write.mode("overwrite")
             .options(**overwrite_parts)
             .partitionBy("bucket", "batch_id")
@@ -134,6 +136,7 @@ def apply_batch(
     merged.write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging)
+        .repartition(buckets, "bucket")
         .write.mode("overwrite")
         .options(**overwrite_parts)
         .partitionBy("bucket")

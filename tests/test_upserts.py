@@ -45,3 +45,13 @@ def test_replaying_a_committed_batch_changes_nothing(spark, sf_dir, duck):
     upserts.upsert_batches(spark, dirs, sf_dir, table, buckets=4)
     upserts.apply_batch(spark, dirs[1], 1, sf_dir, table, buckets=4)
     assert_same_rows(upserts.read_features(spark, table), duck, f.DELIVERY_FEATURE_BUILD_SQL)
+
+
+def test_a_batch_writes_one_file_a_bucket(spark, sf_dir):
+    base = tempfile.mkdtemp(prefix="upsert-")
+    for name in ORDER_TABLES:
+        read_raw(spark, sf_dir, name).repartition(6).write.parquet(f"{base}/batch/{name}.parquet")
+    table = f"{base}/table"
+    upserts.upsert_batches(spark, [f"{base}/batch"], sf_dir, table, buckets=4)
+    for written in [f"{table}/features", *(f"{table}/raw/{name}" for name in ORDER_TABLES)]:
+        assert len(spark.read.parquet(written).inputFiles()) == 4
