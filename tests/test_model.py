@@ -307,3 +307,14 @@ def test_travel_distance_explains_hours_that_follow_it(spark):
     assert found["distance"].validation_r2 > 0.8 and found["both"].validation_r2 > 0.8
     assert found["current"].r2_gain == 0 and found["current"].validation_r2 < 0.1
     assert found["distance"].r2_gain == found["distance"].validation_r2 - found["current"].validation_r2
+
+
+def test_forest_rows_are_spread_by_number_not_by_file_size(spark, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("order_id")).coalesce(1)
+    held = lambda df: df.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.collect_list("order_id").alias("ids")).collect()
+    parts = held(model.spread(rows))
+    assert sum(len(p.ids) for p in parts) == 3000 and max(len(p.ids) for p in parts) < 200
+    # The same rows from other files are dealt and ordered alike.
+    again = held(model.spread(rows.orderBy(F.desc("order_id"))))
+    assert {p.part: p.ids for p in parts} == {p.part: p.ids for p in again}
