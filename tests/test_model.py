@@ -15,7 +15,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from leadtime.operators import dataset, explanation, intervals, model, reports
+from leadtime.operators import dataset, explanation, intervals, labels, model, reports
 from leadtime.operators.dataset import MODEL_INPUTS, TARGET
 from leadtime.operators.model import ForestSettings
 from leadtime.plans import modeling
@@ -211,7 +211,7 @@ def test_open_order_forecast(spark, sf_dir, run, training):
     features = spark.read.parquet(f"{run.features}/features")
     found = model.open_order_forecast(PipelineModel.load(run.model), purchases, features).toPandas()
     own = purchases.toPandas()
-    open_orders = own[own["order_delivered_customer_date"].isna() & ~own["order_status"].isin(model.NOT_UNDER_WAY)]
+    open_orders = own[own["order_delivered_customer_date"].isna() & ~own["order_status"].isin(labels.NOT_UNDER_WAY)]
     assert sorted(found["order_id"]) == sorted(open_orders["order_id"])
     complete = set(features.dropna(subset=MODEL_INPUTS).toPandas()["order_id"])
     assert (found["predicted_hours"].notna() == found["order_id"].isin(complete)).all()
