@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
@@ -272,6 +273,24 @@ def test_one_input_explains_a_target_that_follows_it(spark):
     assert (found["effect_num_sellers_per_order"] == 0).all() and abs(found["effect_total_payment_value"]).max() < 1e-6
 
 
+def test_orders_between_the_same_thresholds_walk_once(monkeypatch):
+    # Made-up trees of one split each, at 3 of the first input and at 0 of the last.
+    trees = [
+        explanation.Tree(np.array([5.0, 2.0, 9.0]), np.array([i, -1, -1]), np.array([cut, 0.0, 0.0]), np.array([1, -1, -1]), np.array([2, -1, -1]))
+        for i, cut in ((0, 3.0), (6, 0.0))
+    ]
+    inputs = np.random.default_rng(1).integers(-1, 8, (5000, 7)).astype(float)
+    wanted = np.zeros(inputs.shape)
+    for tree in trees:
+        tree.credit(inputs, wanted)
+    walked, credit = [], explanation.Tree.credit
+    monkeypatch.setattr(explanation.Tree, "credit", lambda self, rows, effects: walked.append(len(rows)) or credit(self, rows, effects))
+    thresholds = explanation.split_thresholds(trees)
+    assert (explanation.input_effects(trees, thresholds, inputs) == wanted / 2).all()
+    assert walked == [4, 4]
+    assert explanation.input_effects(trees, thresholds, inputs[:0]).shape == (0, 7)
+
+
 def test_arrival_windows_hold_for_nine_in_ten(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="windows-")
     rows = modeling.forecast_arrival_windows(spark, sf_dir, out, ForestSettings(num_trees=10, max_depth=5)).toPandas()
