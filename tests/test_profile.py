@@ -183,3 +183,13 @@ def test_correlations_of_columns_with_gaps_and_ties(spark, monkeypatch, broadcas
         assert r.n_pairs == len(both)
         wanted = None if "same" in (r.column_a, r.column_b) else both.rank().corr().iloc[0, 1]
         assert r.spearman == (wanted if wanted is None else pytest.approx(wanted, abs=1e-12))
+
+
+def test_quantiles_meet_each_distinct_value_once(spark, monkeypatch):
+    met, find = [], profiling._bracketed_quantiles
+    monkeypatch.setattr(profiling, "_bracketed_quantiles", lambda values, targets: met.append(values.count()) or find(values, targets))
+    rows = spark.range(5000).select(F.lit("a").alias("column_name"), (F.col("id") * F.col("id") % 90).cast("double").alias("value"))
+    found = {r.p: r.quantile for r in profiling.exact_quantiles(rows).collect()}
+    table = rows.toPandas()["value"]
+    assert found == {p: pytest.approx(table.quantile(p), abs=1e-12) for p in profiling.QUANTILES}
+    assert met and set(met) == {table.nunique()}
