@@ -337,3 +337,43 @@ def test_forest_rows_are_spread_by_number_not_by_file_size(spark, monkeypatch):
     # The same rows from other files are dealt and ordered alike.
     again = held(model.spread(rows.orderBy(F.desc("order_id"))))
     assert {p.part: p.ids for p in parts} == {p.part: p.ids for p in again}
+
+
+def _made_up_orders(spark, n):
+    """Orders whose hours follow the payment and the items, with a payment of many values; made up for the tests."""
+    rows = spark.range(n).select(
+        F.col("id").cast("string").alias("order_id"),
+        (F.pmod(F.xxhash64("id"), F.lit(100_000)) / 100).alias(MODEL_INPUTS[0]),
+        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)).alias(MODEL_INPUTS[1]),
+        *(F.lit(1).cast("long").alias(c) for c in MODEL_INPUTS[2:]),
+    )
+    return rows.withColumn(TARGET, 48 + F.col(MODEL_INPUTS[0]) / 10 + 6 * F.col(MODEL_INPUTS[1]))
+
+
+def test_groups_hold_every_order_and_stay_few(spark):
+    rows = _made_up_orders(spark, 40_000)
+    level = model.levelled(rows, MODEL_INPUTS, 31)
+    moved = level.join(rows.select("order_id", F.col(MODEL_INPUTS[0]).alias("paid")), "order_id").toPandas()
+    values = np.sort(moved[MODEL_INPUTS[0]].unique())
+    assert len(values) == 31 and set(moved[MODEL_INPUTS[1]]) == {0, 1, 2}
+    # A split halfway between two levels parts the orders as it parts their own payments.
+    for cut in (values[1:] + values[:-1]) / 2:
+        assert ((moved["paid"] <= cut) == (moved[MODEL_INPUTS[0]] <= cut)).all()
+    groups = model.grouped_alike(level, MODEL_INPUTS, 1000).toPandas()
+    assert groups[model.WEIGHT].sum() == 40_000 and groups["order_id"].is_unique and 500 < len(groups) < 1500
+    total = rows.agg(F.sum(TARGET)).first()[0]
+    assert (groups[TARGET] * groups[model.WEIGHT]).sum() == pytest.approx(total, rel=1e-9)
+    again = model.grouped_alike(level.repartition(7), MODEL_INPUTS, 1000).toPandas()
+    assert sorted(map(tuple, again.to_numpy())) == sorted(map(tuple, groups.to_numpy()))
+
+
+def test_forest_of_many_orders_learns_from_groups_as_from_single_ones(spark, monkeypatch):
+    rows = dataset.with_side(_made_up_orders(spark, 20_000))
+    small = ForestSettings(num_trees=10, max_depth=8)
+    r2 = lambda: model.evaluate_r2(model.predictions_table(model.fit_forest(rows, small), rows)).first().r2
+    single, fitted_rows = r2(), []
+    monkeypatch.setattr(model, "SINGLE_ORDERS", 2000)
+    spread = model.spread
+    monkeypatch.setattr(model, "spread", lambda df: fitted_rows.append(df.count()) or spread(df))
+    assert r2() == pytest.approx(single, abs=0.01) and single > 0.95
+    assert len(fitted_rows) == 1 and fitted_rows[0] < 3000
