@@ -51,6 +51,9 @@ def test_refresh_writes_every_panel(spark, sf_dir):
     d = DeliveryData(spark, sf_dir)
     written = spark.read.parquet(f"{folder}/out/monthly_order_volume")
     assert rows_of(written) == rows_of(reports.monthly_order_volume(d.purchases))
+    # The reports share one written copy of the cleaned tables.
+    assert rows_of(spark.read.parquet(f"{folder}/out/cleaned/purchases")) == rows_of(d.purchases)
+    assert rows_of(spark.read.parquet(f"{folder}/out/cleaned/order_lines")) == rows_of(d.order_lines)
     overview = spark.read.parquet(f"{folder}/out/profile_overview")
     assert rows_of(overview) == rows_of(profiling.profile_overview(spark.read.parquet(features)))
 
