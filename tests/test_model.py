@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import struct
 import tempfile
+import threading
 
 import numpy as np
 import pandas as pd
@@ -241,6 +242,15 @@ def test_backtest_learns_from_earlier_deliveries_only(spark, training):
         assert row.estimate_r2 == pytest.approx(1 - error / ((label - label.mean()) ** 2).sum())
 
 
+def test_backtest_fits_quarters_side_by_side(spark, training, monkeypatch):
+    early = training.filter("order_purchase_timestamp < '2021-10-01'")
+    # Both quarters must be at their fit together, or the wait ends in an error.
+    both, fit = threading.Barrier(2, timeout=120), model.fit_rows
+    monkeypatch.setattr(model, "fit_rows", lambda *given: (both.wait(), fit(*given))[1])
+    found = model.quarterly_backtest(early, model.ForestSettings(num_trees=2, max_depth=2)).collect()
+    assert [str(row.quarter_start) for row in found] == ["2021-04-01", "2021-07-01"]
+
+
 def test_exported_predictions_equal_the_scored_orders(spark, run, training):
     scored = model.score(PipelineModel.load(run.model), training)
     found = export_csv(spark, scored, tempfile.mkdtemp(prefix="predictions-"))
